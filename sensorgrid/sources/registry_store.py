@@ -70,6 +70,13 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return versions.filter(F.col("version") == newest).drop("version")
 
 
+def read_latest_before(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The highest version under ``root`` that is lower than ``version``."""
+    versions = read_versions(spark, root).filter(F.col("version") < version)
+    newest = versions.select(F.max("version")).scalar()
+    return versions.filter(F.col("version") == newest).drop("version")
+
+
 def export_stored(registry: DataFrame, target: str) -> None:
     """Write the registry in the stored layout, ``Y``/``N`` flag included, as Parquet."""
     to_stored(registry).write.mode("overwrite").parquet(target)
