@@ -75,10 +75,13 @@ def route(
 ) -> DataFrame:
     """Messages joined to every open interval whose filter matches their topic.
 
-    ``messages`` needs ``seq, ts, topic`` (and any other columns to carry,
-    one row per message); ``intervals`` needs ``topic_filter, start_ts,
-    end_ts`` with NULL ``end_ts`` for still-open intervals.  Returns the
-    message columns plus ``topic_filter`` and ``by_wildcard``.
+    ``messages`` needs ``seq, ts, topic`` (and any other columns to carry).
+    It may hold repeated copies of a message: copies are identical, so the
+    routed rows are made distinct after the join, where they are far fewer
+    than the messages, instead of deduplicating the whole message table
+    first.  ``intervals`` needs ``topic_filter, start_ts, end_ts`` with NULL
+    ``end_ts`` for still-open intervals.  Returns the message columns plus
+    ``topic_filter`` and ``by_wildcard``.
     """
     filters = intervals.select("topic_filter").distinct()
     topics = messages.select("topic").distinct()
@@ -98,14 +101,12 @@ def route(
             & (F.col("end_ts").isNull() | (F.col("ts") < F.col("end_ts")))
         )
         .drop("_b", "start_ts", "end_ts")
+        .distinct()
     )
 
 
 def deliveries(messages: DataFrame, intervals: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
-    """``topic_filter, seq, ts, topic, text``: routed messages whose payload is valid UTF-8.
-
-    ``messages`` must be distinct per ``seq`` and carry ``payload``.
-    """
+    """``topic_filter, seq, ts, topic, text``: routed messages whose payload is valid UTF-8."""
     decoded = messages.select("seq", "ts", "topic", utf8_text("payload").alias("text")).filter(
         F.col("text").isNotNull()
     )

@@ -87,23 +87,32 @@ def resolved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscriptions.resolve_requests(parsed_requests(spark, tables_dir), registry_of(spark, tables_dir))
 
 
+def raw_messages(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Message rows as landed, copies included, with only ``columns`` (plus ``seq``)."""
+    return read_table(spark, tables_dir, BROKER_MESSAGE).select("seq", *[c for c in columns if c != "seq"])
+
+
 def intervals_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subscription intervals, checkpointed: several later stages read them."""
-    return cut_lineage(subscriptions.subscription_intervals(resolved_requests(spark, tables_dir)))
+    """Subscription intervals, stored once: several later stages read them."""
+    return cut_lineage(
+        subscriptions.subscription_intervals(resolved_requests(spark, tables_dir)), "intervals"
+    )
 
 
 def deliveries_of(spark: SparkSession, tables_dir: str, intervals: DataFrame | None = None) -> DataFrame:
-    """Routed valid-text messages, checkpointed before the ordered queue computations."""
+    """Routed valid-text messages, stored once before the ordered queue computations."""
     intervals = intervals_of(spark, tables_dir) if intervals is None else intervals
     return cut_lineage(
-        routing.deliveries(messages_of(spark, tables_dir, "ts", "topic", "payload"), intervals)
+        routing.deliveries(raw_messages(spark, tables_dir, "ts", "topic", "payload"), intervals),
+        "deliveries",
     )
 
 
 def drained_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     intervals = intervals_of(spark, tables_dir)
     return cut_lineage(
-        delivery.drain_until_idle(deliveries_of(spark, tables_dir, intervals), intervals, WARMUP_S, IDLE_S)
+        delivery.drain_until_idle(deliveries_of(spark, tables_dir, intervals), intervals, WARMUP_S, IDLE_S),
+        "drained",
     )
 
 
@@ -265,7 +274,7 @@ def disconnect_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return routing.route(messages_of(spark, tables_dir, "ts", "topic"), intervals_of(spark, tables_dir)).select(
+    return routing.route(raw_messages(spark, tables_dir, "ts", "topic"), intervals_of(spark, tables_dir)).select(
         "topic_filter", "seq", "ts", "topic", "by_wildcard"
     )
 
@@ -349,7 +358,7 @@ def json_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def interval_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed messages and payload bytes per subscription interval, zero when idle."""
     intervals = intervals_of(spark, tables_dir)
-    msgs = messages_of(spark, tables_dir, "ts", "topic", "payload").withColumn(
+    msgs = raw_messages(spark, tables_dir, "ts", "topic", "payload").withColumn(
         "_bytes", traffic.payload_bytes()
     ).drop("payload")
     routed = routing.route(msgs, intervals)
@@ -437,7 +446,7 @@ def reading_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the per-type model, keep it as a table, and score every reading against it."""
     values = readings_of(spark, tables_dir)
-    model = cut_lineage(readings.type_model(values))
+    model = cut_lineage(readings.type_model(values), "anomaly_model")
     return readings.score_readings(values, model)
 
 

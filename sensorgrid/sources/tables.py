@@ -129,11 +129,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message.
 
     The bridge may land a message more than once; copies share ``seq`` and are
-    identical, so deduplicating on ``seq`` alone is exact and avoids hashing
-    payloads.  Project the needed columns first: the shuffle then carries
-    only those.
+    identical, so a plain ``distinct`` over the projected columns is exact and
+    runs as a hash aggregate with map-side combine.  Project the needed
+    columns first: the shuffle then carries only those.
     """
-    return messages.dropDuplicates(["seq"])
+    return messages.distinct()
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:

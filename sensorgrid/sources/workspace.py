@@ -30,6 +30,13 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/sensorgrid/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from that table.
+
+    Later stages read the files (with column pruning and filter pushdown)
+    instead of re-running the plan, and a lost executor only costs a re-read.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
