@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from sensorgrid.functions.topics import is_bad_filter
-from sensorgrid.operators.ordering import previous_row, running_sum, time_bucket
+from sensorgrid.operators.ordering import previous_row, time_bucket
 from sensorgrid.operators.registry import live
 
 SUBSCRIBE, UNSUBSCRIBE = "subscribe", "unsubscribe"
@@ -109,32 +109,39 @@ def intervals_from_events(
     """Half-open intervals per filter from ``topic_filter, action, seq, ts, source`` events.
 
     Subscribe opens a closed filter and unsubscribe closes an open one; all
-    other events change nothing.  After dropping those no-ops the events of
-    a filter alternate open, close, open, ..., so the ``k``-th open pairs with
-    the ``k``-th close by an equi-join.  ``order`` must start with ``ts``.
+    other events change nothing.  After dropping those no-ops the events of a
+    filter alternate open, close, open, ...: each close pairs with the change
+    just before it, and a filter whose last change is an open is still open.
+    ``order`` must start with ``ts``.
     """
     bucket = time_bucket("ts", bucket_micros)
     marked = previous_row(events, ["topic_filter"], order, ["action"], bucket)
     changes = marked.filter(F.col("action") != F.coalesce("prev_action", F.lit(UNSUBSCRIBE))).drop(
         "prev_action"
     )
-    opens = running_sum(
-        changes.filter(F.col("action") == SUBSCRIBE), ["topic_filter"], order, F.lit(1), bucket, "_k"
-    ).select(
-        "topic_filter", "_k", F.col("seq").alias("open_seq"), F.col("ts").alias("start_ts")
-    )
-    closes = running_sum(
-        changes.filter(F.col("action") == UNSUBSCRIBE), ["topic_filter"], order, F.lit(1), bucket, "_k"
-    ).select(
+    paired = previous_row(changes, ["topic_filter"], order, ["seq", "ts"], bucket, prefix="open_")
+    closed = paired.filter(F.col("action") == UNSUBSCRIBE).select(
         "topic_filter",
-        "_k",
-        F.col("seq").alias("close_seq"),
+        F.col("open_seq"),
+        F.col("open_ts").alias("start_ts"),
         F.col("ts").alias("end_ts"),
+        F.col("seq").alias("close_seq"),
         F.col("source").alias("closed_by"),
     )
-    return opens.join(closes, ["topic_filter", "_k"], "left").select(
-        "topic_filter", "open_seq", "start_ts", "end_ts", "close_seq", "closed_by"
+    last = changes.groupBy("topic_filter").agg(
+        F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], "action", "seq", "ts")).alias(
+            "_last"
+        )
+    )
+    still_open = last.filter(F.col("_last.action") == SUBSCRIBE).select(
+        "topic_filter",
+        F.col("_last.seq").alias("open_seq"),
+        F.col("_last.ts").alias("start_ts"),
+        F.lit(None).cast("timestamp").alias("end_ts"),
+        F.lit(None).cast("long").alias("close_seq"),
+        F.lit(None).cast("string").alias("closed_by"),
     )
+    return closed.unionByName(still_open)
 
 
 def request_events(resolved: DataFrame) -> DataFrame:

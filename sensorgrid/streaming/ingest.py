@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorgrid.functions.time import utc_day
 from sensorgrid.sources import kafka
 from sensorgrid.sources.tables import MESSAGE_SCHEMA
-from sensorgrid.streaming.batches import before, ensure_table, write_batch
+from sensorgrid.streaming.batches import before, ensure_table, once, write_batch
 
 DEFAULT_LATENESS = "5 days"
 
@@ -110,7 +110,7 @@ def ingest_kafka(
         new = fresh.join(earlier, ["ts", "topic", "payload"], "left_anti")
         write_batch(new, target, batch_id)
 
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(once(handle)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -19,7 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorgrid.operators import registry as reg
 from sensorgrid.sources import registry_store
 from sensorgrid.sources.tables import COMMAND_SCHEMA, distinct_commands
-from sensorgrid.streaming.batches import BATCH, ensure_table, read_batches, write_batch
+from sensorgrid.streaming.batches import BATCH, ensure_table, once, read_batches, write_batch
+
+# The starting snapshot is stored as the version before the first batch.
+STARTING_VERSION = -1
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -41,6 +44,7 @@ def apply_command_stream(
     log_path, status_path, versions = f"{root}/log", f"{root}/status", f"{root}/registry"
     ensure_table(spark, log_path, COMMAND_SCHEMA)
     ensure_table(spark, status_path, STATUS_SCHEMA)
+    registry_store.write_version(snapshot, versions, STARTING_VERSION)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, log_path, COMMAND_SCHEMA).filter(F.col(BATCH) < batch_id).drop(BATCH)
@@ -53,7 +57,7 @@ def apply_command_stream(
         applied_upto = seen.select(F.max(F.struct("ts", "seq"))).first()[0]
         first_new = new.select(F.min(F.struct("ts", "seq"))).first()[0]
         in_order = applied_upto is None or first_new is None or tuple(first_new) > tuple(applied_upto)
-        if in_order and applied_upto is not None:
+        if in_order:
             previous = registry_store.read_latest_before(spark, versions, batch_id)
             log = reg.apply_commands(previous, new)
         else:
@@ -64,7 +68,7 @@ def apply_command_stream(
         write_batch(statuses, status_path, batch_id)
         registry_store.write_version(log.registry, versions, batch_id)
 
-    writer = commands.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = commands.writeStream.foreachBatch(once(handle)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
