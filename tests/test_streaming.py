@@ -111,10 +111,14 @@ def test_both_streams_reroute_when_requests_arrive_late(spark):
     run()
     land(spark, [(11, at(-90), "subscribe", "1"), (12, at(1.5), "unsubscribe", "2")], REQUEST_SCHEMA, reqs)
     run()
+    later = [(20, at(10), "t/2", bytearray(b"x"), 0, False), (21, at(0.5), "t/2", bytearray(b"y"), 0, False)]
+    land(spark, later, MESSAGE_SCHEMA, msgs)
+    land(spark, [(13, at(5), "subscribe", "2"), (14, at(0.2), "unsubscribe", "1")], REQUEST_SCHEMA, reqs)
+    run()
     all_requests = spark.read.schema(REQUEST_SCHEMA).parquet(reqs)
     resolved = subscriptions.resolve_requests(subscriptions.parse_sensor_ids(all_requests), reg)
     want = routing.route(
-        distinct_messages(spark.createDataFrame(MESSAGES[:5], MESSAGE_SCHEMA).select("seq", "ts", "topic")),
+        distinct_messages(spark.createDataFrame(MESSAGES[:5] + later, MESSAGE_SCHEMA).select("seq", "ts", "topic")),
         subscriptions.subscription_intervals(resolved),
     )
     cols = ["topic_filter", "seq", "by_wildcard"]
