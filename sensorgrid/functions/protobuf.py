@@ -14,8 +14,8 @@ value.  Truncated data, a wrong wire type for a known field, or a string that
 is not UTF-8 make the record undecodable.
 
 Spark has no built-in Protobuf reader without an extra jar, so the wire
-decoding runs in an Arrow-batched pandas UDF; everything around it (routing,
-grouping, filtering) stays in Spark SQL.
+decoding runs per partition over Arrow record batches (``mapInArrow``);
+everything around it (routing, grouping, filtering) stays in Spark SQL.
 """
 
 from __future__ import annotations
@@ -23,29 +23,16 @@ from __future__ import annotations
 import struct
 import sys
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Python workers may not have this package on their path; ship the decoder by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-READING_SCHEMA = T.StructType(
-    [
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("eqp_id", T.StringType()),
-        T.StructField("sample_ms", T.LongType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("unit", T.StringType()),
-        T.StructField("battery", T.LongType()),
-    ]
-)
-
-# Arrow turns a pandas NaN into NULL, so a NaN reading travels as a flag.
-_WIRE_SCHEMA = T.StructType(READING_SCHEMA.fields + [T.StructField("value_is_nan", T.BooleanType())])
-
 _MASK64 = (1 << 64) - 1
 
 
@@ -143,29 +130,41 @@ def decode_reading(buf: bytes) -> tuple:
     return (True, eqp_id, sample_ms, value, unit, battery)
 
 
-@F.pandas_udf(_WIRE_SCHEMA)
-def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
-    rows = [
-        decode_reading(p) if p is not None else (False, None, None, None, None, None)
-        for p in payloads
-    ]
-    frame = pd.DataFrame.from_records(rows, columns=[f.name for f in READING_SCHEMA.fields])
-    for name in ("sample_ms", "battery"):
-        frame[name] = frame[name].astype("Int64")
-    frame["value"] = frame["value"].astype("float64")
-    frame["value_is_nan"] = frame["ok"] & frame["value"].isna()
-    return frame
-
-
-def decode_reading_column(payload: Column | str) -> Column:
-    """Struct ``(ok, eqp_id, sample_ms, value, unit, battery)`` decoded from a binary column."""
-    wire = _decode_batch(F.col(payload) if isinstance(payload, str) else payload)
-    value = F.when(wire["value_is_nan"], F.lit(float("nan"))).otherwise(wire["value"])
-    return F.struct(
-        wire["ok"].alias("ok"),
-        wire["eqp_id"].alias("eqp_id"),
-        wire["sample_ms"].alias("sample_ms"),
-        value.alias("value"),
-        wire["unit"].alias("unit"),
-        wire["battery"].alias("battery"),
+READING_COLUMNS = ["_pb_ok", "_pb_eqp_id", "_pb_sample_ms", "_pb_value", "_pb_unit", "_pb_battery"]
+_ARROW_TYPES = [pa.bool_(), pa.string(), pa.int64(), pa.float64(), pa.string(), pa.int64()]
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], payload: str, skip_json: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for p in batch.column(payload).to_pylist():
+            if p is None or (skip_json and p[:1] == b"{"):
+                rows.append((False, None, None, None, None, None))
+            else:
+                rows.append(decode_reading(p))
+        columns = list(zip(*rows)) if rows else [[] for _ in READING_COLUMNS]
+        arrays = [pa.array(list(col), type=t) for col, t in zip(columns, _ARROW_TYPES)]
+        yield pa.RecordBatch.from_arrays(batch.columns + arrays, names=batch.schema.names + READING_COLUMNS)
+
+
+def with_decoded_readings(df: DataFrame, payload: str = "payload", skip_json: bool = True) -> DataFrame:
+    """``df`` plus ``_pb_ok, _pb_eqp_id, _pb_sample_ms, _pb_value, _pb_unit, _pb_battery``.
+
+    Runs per partition over Arrow record batches.  As an operator (not an
+    expression) it is evaluated exactly once per row: filters on its output
+    stay above it, and identical sub-plans that contain it can still share a
+    shuffle.  With ``skip_json`` payloads starting with ``{`` are not decoded
+    and come back not ok.  NaN values stay NaN.
+    """
+    extra = T.StructType(
+        [
+            T.StructField("_pb_ok", T.BooleanType()),
+            T.StructField("_pb_eqp_id", T.StringType()),
+            T.StructField("_pb_sample_ms", T.LongType()),
+            T.StructField("_pb_value", T.DoubleType()),
+            T.StructField("_pb_unit", T.StringType()),
+            T.StructField("_pb_battery", T.LongType()),
+        ]
     )
+    schema = T.StructType(df.schema.fields + extra.fields)
+    return df.mapInArrow(lambda it: _decode_batches(it, payload, skip_json), schema)

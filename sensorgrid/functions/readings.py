@@ -8,10 +8,10 @@ Protobuf ``Reading``; a NaN value there makes the reading unusable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.protobuf import decode_reading_column
+from sensorgrid.functions.protobuf import with_decoded_readings
 
 JSON = "json"
 PROTOBUF = "protobuf"
@@ -59,35 +59,34 @@ def json_reading(payload: Column | str) -> Column:
     )
 
 
-def reading_fields(payload: Column | str) -> list[Column]:
-    """Columns ``format, eqp_id, sample_ms, value, unit, battery`` for a payload.
+READING_FIELDS = ["format", "eqp_id", "sample_ms", "value", "unit", "battery"]
+
+
+def with_reading(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """``df`` plus ``format, eqp_id, sample_ms, value, unit, battery`` decoded from ``payload``.
 
     ``format`` is ``json``, ``protobuf`` or ``bad``; the other fields are NULL
-    for ``bad``.  Only the Protobuf branch runs Python, and only on rows that
-    are not JSON text.
+    for ``bad``.  JSON text is parsed in the JVM; only the other payloads go
+    through the per-partition Protobuf decoder.
     """
-    p = _col(payload)
+    decoded = with_decoded_readings(df, payload)
+    p = F.col(payload)
     as_json = is_json_payload(p)
     j = json_reading(p)
-    pb = decode_reading_column(F.when(~as_json, p))
-    pb_ok = pb["ok"] & ~F.isnan(pb["value"])
-    fmt = (
-        F.when(as_json & j["ok"], F.lit(JSON))
-        .when(~as_json & F.coalesce(pb_ok, F.lit(False)), F.lit(PROTOBUF))
-        .otherwise(F.lit(BAD))
-    )
     good_json = as_json & j["ok"]
-    good_pb = ~as_json & F.coalesce(pb_ok, F.lit(False))
+    good_pb = ~as_json & F.coalesce(F.col("_pb_ok") & ~F.isnan("_pb_value"), F.lit(False))
+    fmt = F.when(good_json, F.lit(JSON)).when(good_pb, F.lit(PROTOBUF)).otherwise(F.lit(BAD))
 
-    def pick(json_field: Column | None, pb_field: Column) -> Column:
-        out = F.when(good_pb, pb_field)
+    def pick(json_field: Column | None, pb_field: str) -> Column:
+        out = F.when(good_pb, F.col(pb_field))
         return F.when(good_json, json_field).otherwise(out) if json_field is not None else out
 
-    return [
+    return decoded.select(
+        *df.columns,
         fmt.alias("format"),
-        pick(j["eqp_id"], pb["eqp_id"]).alias("eqp_id"),
-        pick(j["sample_ms"], pb["sample_ms"]).alias("sample_ms"),
-        pick(j["value"], pb["value"]).alias("value"),
-        pick(j["unit"], pb["unit"]).alias("unit"),
-        pick(None, pb["battery"]).alias("battery"),
-    ]
+        pick(j["eqp_id"], "_pb_eqp_id").alias("eqp_id"),
+        pick(j["sample_ms"], "_pb_sample_ms").alias("sample_ms"),
+        pick(j["value"], "_pb_value").alias("value"),
+        pick(j["unit"], "_pb_unit").alias("unit"),
+        pick(None, "_pb_battery").alias("battery"),
+    )

@@ -44,35 +44,36 @@ def previous_row(
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c``: its value on the previous row of the key, in ``order``.
 
-    The first row of a key gets NULLs.
+    The first row of a key gets NULLs.  The bucket tails come from the same
+    window as the in-bucket values, so both sides of the fix-up join read one
+    shuffle of the input.
     """
     keys = list(keys)
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    staged = df.withColumn(_BUCKET, bucket).withColumn(
-        "_first_in_bucket", F.lag(F.lit(1)).over(inner).isNull()
+    staged = (
+        df.withColumn(_BUCKET, bucket)
+        .withColumn("_first_in_bucket", F.lag(F.lit(1)).over(inner).isNull())
+        .withColumn("_last_in_bucket", F.lead(F.lit(1)).over(inner).isNull())
     )
     for c in cols:
         staged = staged.withColumn(f"_in_{c}", F.lag(c).over(inner))
-    tails = staged.groupBy(*keys, _BUCKET).agg(
-        F.max(
-            F.struct(
-                *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                *[F.col(c).alias(f"_c_{c}") for c in cols],
-            )
-        ).alias("_tail")
-    )
-    carry = tails.select(
-        *keys,
-        _BUCKET,
-        F.lag("_tail").over(Window.partitionBy(*keys).orderBy(_BUCKET)).alias("_carry"),
+    across = Window.partitionBy(*keys).orderBy(_BUCKET)
+    carry = staged.filter("_last_in_bucket").select(
+        *keys, _BUCKET, *[F.lag(c).over(across).alias(f"_carry_{c}") for c in cols]
     )
     joined = staged.join(carry, [*keys, _BUCKET], "left")
     for c in cols:
         joined = joined.withColumn(
             f"{prefix}{c}",
-            F.when(F.col("_first_in_bucket"), F.col("_carry")[f"_c_{c}"]).otherwise(F.col(f"_in_{c}")),
+            F.when(F.col("_first_in_bucket"), F.col(f"_carry_{c}")).otherwise(F.col(f"_in_{c}")),
         )
-    return joined.drop(_BUCKET, "_first_in_bucket", "_carry", *[f"_in_{c}" for c in cols])
+    return joined.drop(
+        _BUCKET,
+        "_first_in_bucket",
+        "_last_in_bucket",
+        *[f"_in_{c}" for c in cols],
+        *[f"_carry_{c}" for c in cols],
+    )
 
 
 def running_sum(
@@ -83,28 +84,29 @@ def running_sum(
     bucket: Column,
     out: str,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one."""
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    A bucket's total is the running sum on its last row, taken from the same
+    window, so the totals need no second pass over the input.
+    """
     keys = list(keys)
-    inner = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    ordered = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = (
         df.withColumn(_BUCKET, bucket)
         .withColumn("_v", value)
-        .withColumn("_in_sum", F.sum("_v").over(inner))
+        .withColumn("_in_sum", F.sum("_v").over(upto))
+        .withColumn("_last_in_bucket", F.lead(F.lit(1)).over(ordered).isNull())
     )
-    totals = staged.groupBy(*keys, _BUCKET).agg(F.sum("_v").alias("_total"))
     before = (
         Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     )
-    carry = totals.select(
-        *keys, _BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry")
+    carry = staged.filter("_last_in_bucket").select(
+        *keys, _BUCKET, F.coalesce(F.sum("_in_sum").over(before), F.lit(0)).alias("_carry")
     )
     joined = staged.join(carry, [*keys, _BUCKET], "left")
     return joined.withColumn(out, F.col("_carry") + F.col("_in_sum")).drop(
-        _BUCKET, "_v", "_in_sum", "_carry"
+        _BUCKET, "_v", "_in_sum", "_carry", "_last_in_bucket"
     )
 
 
@@ -118,18 +120,23 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over the key's rows strictly before this one."""
     keys = list(keys)
-    inner = (
-        Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    staged = (
+        df.withColumn(_BUCKET, bucket)
+        .withColumn("_in_max", F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_last_in_bucket", F.lead(F.lit(1)).over(ordered).isNull())
     )
-    staged = df.withColumn(_BUCKET, bucket).withColumn("_in_max", F.max(value).over(inner))
-    totals = staged.groupBy(*keys, _BUCKET).agg(F.max(value).alias("_bucket_max"))
     before = (
         Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     )
-    carry = totals.select(*keys, _BUCKET, F.max("_bucket_max").over(before).alias("_carry"))
+    carry = staged.filter("_last_in_bucket").select(
+        *keys,
+        _BUCKET,
+        F.max(F.greatest("_in_max", value)).over(before).alias("_carry"),
+    )
     joined = staged.join(carry, [*keys, _BUCKET], "left")
     return joined.withColumn(out, F.greatest("_carry", "_in_max")).drop(
-        _BUCKET, "_in_max", "_carry"
+        _BUCKET, "_in_max", "_carry", "_last_in_bucket"
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.protobuf import decode_reading_column
-from sensorgrid.functions.readings import JSON, PROTOBUF, is_json_payload, reading_fields
+from sensorgrid.functions.protobuf import with_decoded_readings
+from sensorgrid.functions.readings import JSON, PROTOBUF, is_json_payload, with_reading
 from sensorgrid.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day, utc_hour
 from sensorgrid.operators.ordering import previous_row, time_bucket
 
@@ -15,7 +15,7 @@ ORDER = ["ts", "seq"]
 
 def reading_values(messages: DataFrame) -> DataFrame:
     """``seq, ts, topic, format, eqp_id, sample_ms, value, unit, battery`` per message."""
-    return messages.select("seq", "ts", "topic", *reading_fields("payload"))
+    return with_reading(messages.select("seq", "ts", "topic", "payload")).drop("payload")
 
 
 def good_readings(readings: DataFrame) -> DataFrame:
@@ -27,12 +27,11 @@ def decode_protobuf(messages: DataFrame) -> DataFrame:
 
     NaN values are kept; undecodable records are ``bad_protobuf`` with NULL fields.
     """
-    binary = messages.filter(~is_json_payload("payload"))
-    decoded = binary.select("seq", decode_reading_column("payload").alias("_r"))
-    return decoded.select(
+    binary = with_decoded_readings(messages.filter(~is_json_payload("payload")).select("seq", "payload"))
+    return binary.select(
         "seq",
-        F.when(F.col("_r.ok"), F.lit("ok")).otherwise(F.lit("bad_protobuf")).alias("status"),
-        *[F.col(f"_r.{c}").alias(c) for c in ("eqp_id", "sample_ms", "value", "unit", "battery")],
+        F.when(F.col("_pb_ok"), F.lit("ok")).otherwise(F.lit("bad_protobuf")).alias("status"),
+        *[F.col(f"_pb_{c}").alias(c) for c in ("eqp_id", "sample_ms", "value", "unit", "battery")],
     )
 
 

@@ -175,6 +175,22 @@ def with_day(messages: DataFrame) -> DataFrame:
     return messages.withColumn("day", utc_day("ts"))
 
 
+def store_by_date(messages: DataFrame, path: str) -> None:
+    """Write distinct messages under ``day=<UTC date>`` partitions of ``path``.
+
+    Dynamic partition overwrite replaces exactly the dates being written, so
+    writing the same input again leaves the same partitions and rows, and
+    other dates stay untouched.
+    """
+    (
+        with_day(messages)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
 def kafka_offset_gaps(records: DataFrame) -> DataFrame:
     """Per Kafka partition: offset range, distinct offsets, and offsets missing inside the range."""
     return (

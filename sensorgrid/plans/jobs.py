@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.readings import reading_fields
+from sensorgrid.functions.readings import with_reading
 from sensorgrid.functions.text import utf8_status, utf8_text
 from sensorgrid.functions.time import utc_day, utc_hour
 from sensorgrid.operators import data_requests, delivery, readings, registry, routing, subscriptions, traffic
@@ -179,7 +179,12 @@ def registry_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_create_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    created = registry.create_sensors(registry_of(spark, tables_dir), commands_of(spark, tables_dir))
+    """Valid creates with their new ids; the registry with the new rows is written as a new version."""
+    base = registry_of(spark, tables_dir)
+    commands = commands_of(spark, tables_dir)
+    created = cut_lineage(registry.create_sensors(base, commands), "created_sensors")
+    root = fresh_dir(spark, "registry_versions")
+    registry_store.write_version(registry.append_created(base, created), root, commands.select(F.max("seq")).scalar())
     return created
 
 
@@ -416,7 +421,8 @@ def reading_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.outliers(readings_of(spark, tables_dir))
+    """Outliers per topic; the decoded readings are stored once because moments and rows both read them."""
+    return readings.outliers(cut_lineage(readings.good_readings(readings_of(spark, tables_dir)), "readings"))
 
 
 def reading_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,14 +451,14 @@ def reading_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the per-type model, keep it as a table, and score every reading against it."""
-    values = readings_of(spark, tables_dir)
+    values = cut_lineage(readings.good_readings(readings_of(spark, tables_dir)), "readings")
     model = cut_lineage(readings.type_model(values), "anomaly_model")
     return readings.score_readings(values, model)
 
 
 def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = messages_of(spark, tables_dir, "ts", "topic", "payload")
-    with_format = msgs.select("topic", "ts", "payload", reading_fields("payload")[0])
+    with_format = with_reading(msgs).select("topic", "ts", "payload", "format")
     return traffic.payload_quality(with_format)
 
 
@@ -518,15 +524,8 @@ def messages_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     rewriting the same input leaves the same partitions.
     """
     out = fresh_dir(spark, "messages_by_date")
-    stored = traffic.with_day(messages_of(spark, tables_dir))
-    (
-        stored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(out)
-    )
-    back = spark.read.schema(stored.schema).parquet(out)
-    return traffic.date_partition_summary(back)
+    traffic.store_by_date(messages_of(spark, tables_dir), out)
+    return traffic.date_partition_summary(spark.read.parquet(out))
 
 
 def kafka_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,4 +548,14 @@ def data_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return data_requests.answer(read_table(spark, tables_dir, DATA_REQUEST), readings_of(spark, tables_dir))
+    """Rows answering each valid data request; the same rows are also written as JSON records."""
+    answers = cut_lineage(
+        data_requests.answer(
+            read_table(spark, tables_dir, DATA_REQUEST),
+            raw_messages(spark, tables_dir, "ts", "topic", "payload"),
+            stage=cut_lineage,
+        ),
+        "data_answers",
+    )
+    data_requests.answer_json(answers).write.json(fresh_dir(spark, "data_answers_json"))
+    return answers

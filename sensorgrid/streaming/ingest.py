@@ -74,6 +74,8 @@ KAFKA_MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+_STORED_KAFKA_MESSAGE = T.StructType(KAFKA_MESSAGE_SCHEMA.fields + [T.StructField("day", T.DateType())])
+
 
 def ingest_kafka(
     records: DataFrame,
@@ -89,26 +91,27 @@ def ingest_kafka(
     within the batch keep their lowest ``(partition, offset)``; copies of a
     message already stored by an earlier batch (same topic, payload and
     timestamp within the ``lateness`` allowance) are dropped by an anti-join
-    that reads only the affected days.  Retries always land at later offsets,
+    that reads only the day partitions of that window.  Retries always land at later offsets,
     so the first stored copy is the lowest one.  Each batch writes its own
     partition, so a replayed batch rewrites the same rows.
     """
     spark = records.sparkSession
-    schema = KAFKA_MESSAGE_SCHEMA
-    ensure_table(spark, target, schema)
+    schema = _STORED_KAFKA_MESSAGE
+    ensure_table(spark, target, schema, ("day",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(kafka.quarantined(batch), quarantine, batch_id)
-        fresh = kafka.to_messages(batch)
+        fresh = kafka.to_messages(batch).withColumn("day", utc_day("ts"))
         lo = fresh.select(F.min("ts")).scalar() - F.expr(f"INTERVAL {lateness}")
         hi = fresh.select(F.max("ts")).scalar()
         earlier = (
             before(spark, target, schema, batch_id)
+            .filter((F.col("day") >= utc_day(lo)) & (F.col("day") <= utc_day(hi)))
             .filter((F.col("ts") >= lo) & (F.col("ts") <= hi))
             .select("ts", "topic", "payload")
         )
         new = fresh.join(earlier, ["ts", "topic", "payload"], "left_anti")
-        write_batch(new, target, batch_id)
+        write_batch(new, target, batch_id, ("day",))
 
     writer = records.writeStream.foreachBatch(once(handle)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -116,4 +119,4 @@ def ingest_kafka(
 
 
 def read_kafka_messages(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(KAFKA_MESSAGE_SCHEMA).parquet(target).select(*kafka.MESSAGE_COLUMNS)
+    return spark.read.parquet(target).select(*kafka.MESSAGE_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorgrid.functions.readings import JSON, PROTOBUF, reading_fields
+from sensorgrid.functions.readings import JSON, PROTOBUF, with_reading
 
 DEFAULT_LATENESS = "5 days"
 
@@ -70,12 +70,11 @@ def sliding_averages_stream(
     Messages are deduplicated on ``seq`` within the allowance before they are
     decoded, so a copy landed twice counts once.
     """
-    readings = (
+    readings = with_reading(
         messages.withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["seq"])
-        .select("seq", "ts", "topic", *reading_fields("payload"))
-        .filter(F.col("format").isin(JSON, PROTOBUF))
-    )
+        .select("seq", "ts", "topic", "payload")
+    ).filter(F.col("format").isin(JSON, PROTOBUF))
     windows = readings.groupBy("topic", F.window("ts", length, slide).alias("w")).agg(
         F.count("*").alias("n"), F.avg("value").alias("avg_value")
     )

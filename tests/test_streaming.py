@@ -183,3 +183,15 @@ def test_window_stream_equals_batch_after_watermark_passes(spark):
     run_until_idle([windows.append_to(result, f"{base}/out", f"{base}/ckpt")])
     got = sorted((r.n, r.texts) for r in spark.read.parquet(f"{base}/out").filter(F.col("n") < 99).collect())
     assert got == [(1, ["m5"]), (2, ["m0", "m1"]), (3, ["m2", "m3", "m4"])]
+
+
+def test_date_store_rewrite_is_idempotent(spark):
+    from sensorgrid.operators import traffic
+
+    base = folder()
+    msgs = distinct_messages(spark.createDataFrame(MESSAGES[:5], MESSAGE_SCHEMA))
+    traffic.store_by_date(msgs, base)
+    first = sorted(tuple(r) for r in spark.read.parquet(base).collect())
+    traffic.store_by_date(msgs, base)
+    assert sorted(tuple(r) for r in spark.read.parquet(base).collect()) == first
+    assert len(first) == 4
