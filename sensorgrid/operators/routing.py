@@ -14,8 +14,10 @@ produced by an equi-join:
 
 All of this runs on *distinct* topics, so it is as small as the topic space.
 Messages then meet subscription intervals on ``(topic, day)``: each interval
-is listed once per day it covers, which turns the time-range condition into
-an equi-join plus a filter and spreads a hot topic over its days.
+is listed once per day it covers (a still-open one up to the last day its
+topic has traffic, taken from the same per-topic aggregate), which turns the
+time-range condition into an equi-join plus a filter and spreads a hot topic
+over its days.
 """
 
 from __future__ import annotations
@@ -84,14 +86,15 @@ def route(
     ``topic_filter`` and ``by_wildcard``.
     """
     filters = intervals.select("topic_filter").distinct()
-    topics = messages.select("topic").distinct()
-    pairs = filter_topic_pairs(filters, topics)
-    last_bucket = messages.select(F.max(bucket_number("ts", bucket_micros))).scalar()
+    topic_days = messages.groupBy("topic").agg(F.max(bucket_number("ts", bucket_micros)).alias("_last_b"))
+    pairs = filter_topic_pairs(filters, topic_days.select("topic"))
     first = bucket_number("start_ts", bucket_micros)
-    last = F.coalesce(bucket_number("end_ts", bucket_micros), F.greatest(first, last_bucket))
+    last = F.coalesce(bucket_number("end_ts", bucket_micros), F.greatest(first, F.col("_last_b")))
     spans = (
         pairs.join(intervals.select("topic_filter", "start_ts", "end_ts"), "topic_filter")
+        .join(topic_days, "topic")
         .withColumn("_b", F.explode(F.sequence(first, last)))
+        .drop("_last_b")
     )
     keyed = messages.withColumn("_b", bucket_number("ts", bucket_micros))
     return (

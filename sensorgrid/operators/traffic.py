@@ -20,10 +20,14 @@ def payload_bytes() -> Column:
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
-    """Messages, payload bytes and retained messages per exact topic and UTC hour."""
+    """Messages, payload bytes and retained messages per exact topic and UTC hour.
+
+    Input needs ``topic, ts, payload_len, retain`` with one row per message;
+    computing the length before deduplicating keeps payloads out of the shuffle.
+    """
     return messages.groupBy("topic", utc_hour("ts").alias("hour")).agg(
         F.count("*").alias("messages"),
-        F.sum(payload_bytes()).cast("long").alias("payload_bytes"),
+        F.sum("payload_len").cast("long").alias("payload_bytes"),
         F.count_if(F.col("retain")).alias("retained"),
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.readings import with_reading
 from sensorgrid.functions.text import utf8_status, utf8_text
-from sensorgrid.functions.time import utc_day, utc_hour
+from sensorgrid.functions.time import utc_day
 from sensorgrid.operators import data_requests, delivery, readings, registry, routing, subscriptions, traffic
 from sensorgrid.sources import kafka, registry_store
 from sensorgrid.sources.tables import (
@@ -466,14 +466,10 @@ def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = messages_of(spark, tables_dir, "ts", "topic", "payload", "retain").select(
+    rows = raw_messages(spark, tables_dir, "ts", "topic", "payload", "retain").select(
         "seq", "ts", "topic", "retain", traffic.payload_bytes().alias("payload_len")
     )
-    return msgs.groupBy("topic", utc_hour("ts").alias("hour")).agg(
-        F.count("*").alias("messages"),
-        F.sum("payload_len").cast("long").alias("payload_bytes"),
-        F.count_if(F.col("retain")).alias("retained"),
-    )
+    return traffic.hourly_counts(distinct_messages(rows))
 
 
 def top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
