@@ -1,8 +1,8 @@
 """Applying registry commands as they stream in.
 
 Each micro-batch keeps only commands not seen before (a repeated row or a
-replayed batch has a known ``seq``), stores them in the command log, and
-writes one registry version named by the batch id.  When every new command
+replayed batch has a known ``seq``), stores them in the day-partitioned
+command log, and writes one registry version named by the batch id.  When every new command
 comes after everything applied so far, the batch is applied on top of the
 previous version; otherwise (a command arrived out of order) the registry is
 rebuilt from the starting snapshot and the whole log.  Both give the registry
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorgrid.functions.time import utc_day
 from sensorgrid.operators import registry as reg
 from sensorgrid.sources import registry_store
 from sensorgrid.sources.tables import COMMAND_SCHEMA, distinct_commands
@@ -36,37 +37,59 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
+_LOGGED = T.StructType(COMMAND_SCHEMA.fields + [T.StructField("day", T.DateType())])
+_PROGRESS = T.StructType([T.StructField("last_ts", T.TimestampType()), T.StructField("last_seq", T.LongType())])
+
+
 def apply_command_stream(
     commands: DataFrame, snapshot: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the query; versions go to ``root/registry``, the log and statuses beside it."""
+    """Start the query; versions go to ``root/registry``, the log, progress and statuses beside it.
+
+    The command log is partitioned by day.  A repeated command is an identical
+    row, so it falls on the same day as its first copy and the duplicate check
+    reads only the days present in the batch.  A one-row-per-batch progress
+    table holds the last applied ``(ts, seq)``.
+    """
     spark = commands.sparkSession
     log_path, status_path, versions = f"{root}/log", f"{root}/status", f"{root}/registry"
-    ensure_table(spark, log_path, COMMAND_SCHEMA)
+    progress_path = f"{root}/progress"
+    ensure_table(spark, log_path, _LOGGED, ("day",))
     ensure_table(spark, status_path, STATUS_SCHEMA)
+    ensure_table(spark, progress_path, _PROGRESS)
     registry_store.write_version(snapshot, versions, STARTING_VERSION)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, log_path, COMMAND_SCHEMA).filter(F.col(BATCH) < batch_id).drop(BATCH)
-        new = distinct_commands(batch.select(*COMMAND_SCHEMA.fieldNames())).join(
-            seen.select("seq"), "seq", "left_anti"
+        incoming = distinct_commands(batch.select(*COMMAND_SCHEMA.fieldNames())).withColumn("day", utc_day("ts"))
+        days = [r[0] for r in incoming.select("day").distinct().collect()]
+        logged = read_batches(spark, log_path, _LOGGED).filter(F.col(BATCH) < batch_id)
+        same_days = logged.filter(F.col("day").isin(days)).select("seq")
+        write_batch(incoming.join(same_days, "seq", "left_anti"), log_path, batch_id, ("day",))
+        new = (
+            read_batches(spark, log_path, _LOGGED)
+            .filter(F.col(BATCH) == batch_id)
+            .drop(BATCH, "day")
         )
-        write_batch(new, log_path, batch_id)
-        new = read_batches(spark, log_path, COMMAND_SCHEMA).filter(F.col(BATCH) == batch_id).drop(BATCH)
 
-        applied_upto = seen.select(F.max(F.struct("ts", "seq"))).first()[0]
+        done = read_batches(spark, progress_path, _PROGRESS).filter(F.col(BATCH) < batch_id)
+        applied_upto = done.select(F.max(F.struct("last_ts", "last_seq"))).first()[0]
         first_new = new.select(F.min(F.struct("ts", "seq"))).first()[0]
         in_order = applied_upto is None or first_new is None or tuple(first_new) > tuple(applied_upto)
         if in_order:
             previous = registry_store.read_latest_before(spark, versions, batch_id)
             log = reg.apply_commands(previous, new)
         else:
-            log = reg.apply_commands(snapshot, seen.unionByName(new))
+            everything = logged.drop(BATCH, "day").unionByName(new)
+            log = reg.apply_commands(snapshot, everything)
         statuses = log.statuses.select(
             "seq", "op", "status", "sensor_id", "topic", F.lit(not in_order).alias("full")
         )
         write_batch(statuses, status_path, batch_id)
         registry_store.write_version(log.registry, versions, batch_id)
+        upto = new.select(F.max(F.struct("ts", "seq")).alias("k")).select(
+            F.col("k.ts").alias("last_ts"), F.col("k.seq").alias("last_seq")
+        )
+        write_batch(upto, progress_path, batch_id)
 
     writer = commands.writeStream.foreachBatch(once(handle)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
