@@ -206,3 +206,41 @@ def kafka_offset_gaps(records: DataFrame) -> DataFrame:
         )
         .withColumn("missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("records"))
     )
+
+
+def filter_fanout_daily(routed: DataFrame) -> DataFrame:
+    """Per subscribed filter and UTC day: routed messages and the distinct topics they came from.
+
+    Shows how much traffic each subscription pulls in, and how widely a
+    wildcard filter fans out across topics.
+    """
+    return routed.groupBy("topic_filter", utc_day("ts").alias("day")).agg(
+        F.count("*").alias("messages"), F.count_distinct("topic").alias("topics")
+    )
+
+
+def sensor_uptime(registry: DataFrame, messages: DataFrame, first_hour: Column, hours: int) -> DataFrame:
+    """Per live sensor: hours of the period ``[first_hour, first_hour + hours)`` with traffic on its topic.
+
+    Messages are reduced to distinct ``(topic, hour)`` pairs before the join,
+    so the registry meets at most one row per topic and hour.
+    """
+    end = F.timestamp_micros(F.unix_micros(first_hour) + F.lit(hours * 3_600_000_000))
+    active_hours = (
+        messages.filter((F.col("ts") >= first_hour) & (F.col("ts") < end))
+        .select("topic", utc_hour("ts").alias("hour"))
+        .distinct()
+        .groupBy("topic")
+        .agg(F.count("*").alias("hours_with_traffic"))
+    )
+    return (
+        live(registry)
+        .select("sensor_id", "topic")
+        .join(active_hours, "topic", "left")
+        .select(
+            "sensor_id",
+            "topic",
+            F.coalesce("hours_with_traffic", F.lit(0)).cast("long").alias("hours_with_traffic"),
+            (F.coalesce("hours_with_traffic", F.lit(0)) / F.lit(float(hours))).alias("uptime"),
+        )
+    )

@@ -555,3 +555,19 @@ def query_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     data_requests.answer_json(answers).write.json(fresh_dir(spark, "data_answers_json"))
     return answers
+
+
+# ---------------------------------------------------------------- usage reports
+
+
+def filter_fanout_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed messages and source topics per subscribed filter and day."""
+    return traffic.filter_fanout_daily(route_messages(spark, tables_dir))
+
+
+def sensor_uptime_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the month's hours in which each live sensor's exact topic carried a message."""
+    hours = int((MONTH_LAST_HOUR - MONTH_FIRST_HOUR).total_seconds() // 3600) + 1
+    return traffic.sensor_uptime(
+        registry_of(spark, tables_dir), raw_messages(spark, tables_dir, "ts", "topic"), ts_lit(MONTH_FIRST_HOUR), hours
+    )

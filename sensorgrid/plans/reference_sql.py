@@ -569,3 +569,24 @@ SELECT partition, "offset", ts, topic, payload FROM (
   FROM kafka_record WHERE key IS NOT NULL AND try(decode(key)) IS NOT NULL)
 WHERE rn = 1
 """
+
+# ---------------------------------------------------------------- usage reports
+
+FILTER_FANOUT_DAILY = _with(
+    _INTERVALS + "," + _MESSAGES,
+    f"""SELECT i.topic_filter, CAST(make_timestamp((epoch_us(m.ts) // 86400000000) * 86400000000) AS DATE) AS day,
+           count(*) AS messages, count(DISTINCT m.topic) AS topics
+    FROM messages m JOIN intervals i
+      ON m.ts >= i.start_ts AND (i.end_ts IS NULL OR m.ts < i.end_ts)
+     AND {_MATCH.format(f="i.topic_filter", t="m.topic")}
+    GROUP BY i.topic_filter, epoch_us(m.ts) // 86400000000""",
+)
+
+SENSOR_UPTIME_HOURLY = _with(
+    _LIVE,
+    """SELECT l.sensor_id, l.topic, count(h.hour) AS hours_with_traffic, count(h.hour) / 720.0 AS uptime
+    FROM live l LEFT JOIN (
+      SELECT DISTINCT topic, epoch_us(ts) // 3600000000 AS hour FROM broker_message
+      WHERE ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') h
+    ON h.topic = l.topic GROUP BY l.sensor_id, l.topic""",
+)

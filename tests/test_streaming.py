@@ -195,3 +195,31 @@ def test_date_store_rewrite_is_idempotent(spark):
     traffic.store_by_date(msgs, base)
     assert sorted(tuple(r) for r in spark.read.parquet(base).collect()) == first
     assert len(first) == 4
+
+
+def test_sliding_averages_equal_brute_force(spark):
+    base = folder()
+    landing = f"{base}/landing"
+    minutes = [0, 3, 4.5, 17, 61, 62, 130]
+    rows = [
+        (i, at(m), "noise/e1", bytearray(f'{{"eqp": "e1", "v": {10 * i}, "unit": "dB", "ms": 1}}'.encode()), 0, False)
+        for i, m in enumerate(minutes)
+    ]
+    rows.append((50, at(5), "noise/e1", bytearray(b'{"v": NaN}'), 0, False))
+    land(spark, rows[4:], MESSAGE_SCHEMA, landing)
+    land(spark, rows[:4] + rows[:1], MESSAGE_SCHEMA, landing)
+    land(spark, [(99, at(60 * 24 * 30), "noise/e1", bytearray(b"\xff"), 0, False)], MESSAGE_SCHEMA, landing)
+    result = windows.sliding_averages_stream(stream(spark, MESSAGE_SCHEMA, landing))
+    run_until_idle([windows.append_to(result, f"{base}/out", f"{base}/ckpt")])
+    got = {(r.window_start.replace(tzinfo=timezone.utc), r.n, r.avg_value) for r in spark.read.parquet(f"{base}/out").collect()}
+    want = {}
+    for i, m in enumerate(minutes):
+        t = at(m)
+        epoch_min = int(t.timestamp() // 60)
+        for k in range(12):
+            start = (epoch_min // 5) * 5 - 5 * k
+            want.setdefault(start, []).append(10.0 * i)
+    expected = {
+        (datetime.fromtimestamp(s * 60, tz=timezone.utc), len(v), sum(v) / len(v)) for s, v in want.items()
+    }
+    assert got == expected
