@@ -73,7 +73,10 @@ def filter_topic_pairs(filters: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def route(
-    messages: DataFrame, intervals: DataFrame, bucket_micros: int = MICROS_PER_DAY
+    messages: DataFrame,
+    intervals: DataFrame,
+    bucket_micros: int = MICROS_PER_DAY,
+    interval_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Messages joined to every open interval whose filter matches their topic.
 
@@ -83,7 +86,8 @@ def route(
     than the messages, instead of deduplicating the whole message table
     first.  ``intervals`` needs ``topic_filter, start_ts, end_ts`` with NULL
     ``end_ts`` for still-open intervals.  Returns the message columns plus
-    ``topic_filter`` and ``by_wildcard``.
+    ``topic_filter``, ``by_wildcard`` and any ``interval_columns`` (such as
+    ``open_seq``) of the interval that received the message.
     """
     filters = intervals.select("topic_filter").distinct()
     topic_days = messages.groupBy("topic").agg(F.max(bucket_number("ts", bucket_micros)).alias("_last_b"))
@@ -91,7 +95,7 @@ def route(
     first = bucket_number("start_ts", bucket_micros)
     last = F.coalesce(bucket_number("end_ts", bucket_micros), F.greatest(first, F.col("_last_b")))
     spans = (
-        pairs.join(intervals.select("topic_filter", "start_ts", "end_ts"), "topic_filter")
+        pairs.join(intervals.select("topic_filter", "start_ts", "end_ts", *interval_columns), "topic_filter")
         .join(topic_days, "topic")
         .withColumn("_b", F.explode(F.sequence(first, last)))
         .drop("_last_b")

@@ -145,16 +145,23 @@ def silent_sensors(
 
 
 def deleted_sensor_traffic(sensor: DataFrame, activity: DataFrame) -> DataFrame:
-    """Topics whose stored sensors are all deleted but which still carry messages."""
-    owners = sensor.groupBy(F.col("sensor_topic").alias("topic")).agg(
-        F.count_if(F.col("sensor_delete_yn") == LIVE).alias("_live"),
-        F.sort_array(F.collect_list("id")).alias("sensor_ids"),
-    )
-    return (
-        owners.filter(F.col("_live") == 0)
-        .join(activity, "topic")
-        .select("topic", "messages", "last_ts", "sensor_ids")
+    """Topics whose stored sensors are all deleted but which still carry messages.
+
+    Id lists are collected only for those topics, never for a busy live topic.
+    """
+    dead = (
+        sensor.groupBy(F.col("sensor_topic").alias("topic"))
+        .agg(F.count_if(F.col("sensor_delete_yn") == LIVE).alias("_live"))
+        .filter(F.col("_live") == 0)
+        .select("topic")
+    )
+    ids = (
+        sensor.select(F.col("sensor_topic").alias("topic"), "id")
+        .join(dead, "topic", "left_semi")
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list("id")).alias("sensor_ids"))
     )
+    return ids.join(activity, "topic").select("topic", "messages", "last_ts", "sensor_ids")
 
 
 def enrich(messages: DataFrame, registry: DataFrame) -> DataFrame:

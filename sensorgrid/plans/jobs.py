@@ -366,13 +366,8 @@ def interval_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = raw_messages(spark, tables_dir, "ts", "topic", "payload").withColumn(
         "_bytes", traffic.payload_bytes()
     ).drop("payload")
-    routed = routing.route(msgs, intervals)
-    keyed = routed.join(
-        intervals.select("topic_filter", "open_seq", "start_ts", "end_ts"), "topic_filter"
-    ).filter(
-        (F.col("start_ts") <= F.col("ts")) & (F.col("end_ts").isNull() | (F.col("ts") < F.col("end_ts")))
-    )
-    usage = keyed.groupBy("topic_filter", "open_seq").agg(
+    routed = routing.route(msgs, intervals, interval_columns=("open_seq",))
+    usage = routed.groupBy("topic_filter", "open_seq").agg(
         F.count("*").alias("messages"), F.sum("_bytes").cast("long").alias("payload_bytes")
     )
     return intervals.select("topic_filter", "open_seq").join(usage, ["topic_filter", "open_seq"], "left").select(
