@@ -75,3 +75,32 @@ def test_intervals_match_state_machine(spark, drawn):
 
 def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
+def test_deletion_closes_subscription(spark):
+    from sensorgrid.operators import registry
+
+    reg = spark.createDataFrame(
+        [(1, "a", "t", "1", "t/1", True), (2, "b", "t", "2", "t/2", True)], REGISTRY_SCHEMA
+    )
+    reqs = spark.createDataFrame(
+        [(1, T0 + timedelta(hours=1), "subscribe", "1,2"), (2, T0 + timedelta(hours=5), "subscribe", "1")],
+        REQUEST_SCHEMA,
+    )
+    commands = spark.createDataFrame(
+        [
+            (10, T0 + timedelta(hours=2), "update", 1, "a", "u", "9"),
+            (11, T0 + timedelta(hours=3), "delete", 1, None, None, None),
+            (12, T0 + timedelta(hours=4), "delete", 2, None, None, None),
+        ],
+        "seq long, ts timestamp, op string, sensor_id long, sensor_name string, sensor_type string, "
+        "sensor_eqp_id string",
+    )
+    resolved = subscriptions.resolve_requests(subscriptions.parse_sensor_ids(reqs), reg)
+    log = registry.apply_commands(reg, commands)
+    got = sorted(
+        (r.topic_filter, r.open_seq, r.close_seq, r.closed_by)
+        for r in subscriptions.intervals_with_deletions(resolved, registry.deletion_topics(reg, log)).collect()
+    )
+    # sensor 1 was moved to u/9 before its delete, so t/1 stays open; t/2 closes at the delete
+    assert got == [("t/1", 1, None, None), ("t/2", 1, 12, "delete")]
