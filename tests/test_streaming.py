@@ -223,3 +223,29 @@ def test_sliding_averages_equal_brute_force(spark):
         (datetime.fromtimestamp(s * 60, tz=timezone.utc), len(v), sum(v) / len(v)) for s, v in want.items()
     }
     assert got == expected
+
+
+def test_decoded_readings_stream_matches_batch(spark):
+    import json as jsonlib
+
+    base = folder()
+    landing = f"{base}/landing"
+    rows = [
+        (1, at(0), "t/1", bytearray(b'{"eqp": "e", "v": 1.5, "unit": "dB", "ms": 7}'), 0, False),
+        (2, at(1), "t/1", bytearray(b"\x19" + bytes(8)), 0, False),
+        (3, at(2), "t/1", bytearray(b"\x08\x96"), 0, False),
+        (4, at(3), "t/2", bytearray(b'{"v": "x"}'), 0, False),
+        (1, at(0), "t/1", bytearray(b'{"eqp": "e", "v": 1.5, "unit": "dB", "ms": 7}'), 0, False),
+    ]
+    land(spark, rows[:2], MESSAGE_SCHEMA, landing)
+    land(spark, rows[2:], MESSAGE_SCHEMA, landing)
+    q = stream_routing.decoded_readings_stream(
+        stream(spark, MESSAGE_SCHEMA, landing), lambda: intervals_fixture(spark),
+        f"{base}/out", f"{base}/bad", f"{base}/ckpt")
+    run_until_idle([q])
+    got = {(r.topic_filter, r.seq): jsonlib.loads(r.json) for r in stream_routing.read_reading_json(spark, f"{base}/out").collect()}
+    assert set(got) == {("t/1", 1), ("t/1", 2), ("t/+", 1), ("t/+", 2)}
+    assert got[("t/1", 1)] == {"topic": "t/1", "ts": "2026-03-02T00:00:00.000000Z", "eqp_id": "e",
+                               "sample_ms": 7, "value": 1.5, "unit": "dB", "battery": None}
+    assert got[("t/+", 2)]["battery"] == 0 and got[("t/+", 2)]["value"] == 0.0
+    assert spark.read.parquet(f"{base}/bad").select("seq").distinct().count() == 2
