@@ -1,8 +1,8 @@
 """Readers for the platform's tables, each with an explicit schema.
 
 Every table is one Parquet dataset ``<name>.parquet`` inside a directory that
-the caller names.  Nothing is inferred: the schemas below are the contract
-with the exporters and the broker bridge.
+the caller names.  Nothing is inferred: the schemas below are what the
+registry exporter and the broker bridge write.
 """
 
 from __future__ import annotations
