@@ -53,18 +53,22 @@ def ts_lit(value: datetime) -> Column:
 
 
 def sensor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry as exported, in its stored layout."""
     return read_table(spark, tables_dir, SENSOR)
 
 
 def registry_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry with the live flag as a boolean."""
     return registry.from_stored(sensor_rows(spark, tables_dir))
 
 
 def commands_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry change log as landed, retried copies included."""
     return read_table(spark, tables_dir, SENSOR_COMMAND)
 
 
 def requests_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscription requests as landed."""
     return read_table(spark, tables_dir, STREAM_REQUEST)
 
 
@@ -76,14 +80,17 @@ def messages_of(spark: SparkSession, tables_dir: str, *columns: str) -> DataFram
 
 
 def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One decoded reading per distinct message."""
     return readings.reading_values(messages_of(spark, tables_dir, "ts", "topic", "payload"))
 
 
 def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id lists split into ordered sensor ids, or one malformed row per request."""
     return subscriptions.parse_sensor_ids(requests_of(spark, tables_dir))
 
 
 def resolved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested id mapped to its topic filter against the live registry."""
     return subscriptions.resolve_requests(parsed_requests(spark, tables_dir), registry_of(spark, tables_dir))
 
 
@@ -109,6 +116,7 @@ def deliveries_of(spark: SparkSession, tables_dir: str, intervals: DataFrame | N
 
 
 def drained_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drain outcome of every delivery, stored once for the backlog reports."""
     intervals = intervals_of(spark, tables_dir)
     return cut_lineage(
         delivery.drain_until_idle(deliveries_of(spark, tables_dir, intervals), intervals, WARMUP_S, IDLE_S),
@@ -117,6 +125,7 @@ def drained_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def applied_log(spark: SparkSession, tables_dir: str) -> registry.AppliedLog:
+    """The command log applied to the registry snapshot."""
     return registry.apply_commands(registry_of(spark, tables_dir), commands_of(spark, tables_dir))
 
 
@@ -129,6 +138,7 @@ def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_list_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every live sensor with id, name, type, topic and equipment id."""
     return registry.list_live(registry_of(spark, tables_dir))
 
 
@@ -140,6 +150,7 @@ def registry_json_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_read_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Details of every sensor id named in a well-formed request, or not found."""
     ids = parsed_requests(spark, tables_dir).filter(F.col("status") == subscriptions.OK)
     return registry.lookup_ids(registry_of(spark, tables_dir), ids)
 
@@ -160,6 +171,7 @@ def command_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_command_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome of each registry command when the log is applied in order."""
     return applied_log(spark, tables_dir).statuses.select("seq", "op", "status", "sensor_id", "topic")
 
 
@@ -174,6 +186,7 @@ def registry_apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry as it stood at the snapshot instant, from the commands up to then."""
     commands = commands_of(spark, tables_dir).filter(F.col("ts") <= ts_lit(SNAPSHOT_AT))
     return registry.apply_commands(registry_of(spark, tables_dir), commands).registry
 
@@ -189,10 +202,12 @@ def registry_create_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_update_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final fields of live sensors changed by valid update commands alone."""
     return registry.update_sensors(registry_of(spark, tables_dir), commands_of(spark, tables_dir))
 
 
 def registry_delete_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry after soft-deleting the live sensors named by delete commands."""
     return registry.delete_sensors(registry_of(spark, tables_dir), commands_of(spark, tables_dir))
 
 
@@ -206,6 +221,7 @@ def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def command_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry commands per UTC day, operation and outcome."""
     statuses = applied_log(spark, tables_dir).statuses
     return statuses.groupBy(utc_day("ts").alias("day"), "op", "status").agg(
         F.count_distinct("seq").alias("commands")
@@ -213,22 +229,27 @@ def command_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_mismatch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows whose stored topic differs from type/equipment."""
     return registry.topic_mismatches(sensor_rows(spark, tables_dir))
 
 
 def shared_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics held by two or more live sensors (unsubscribing one closes it for all)."""
     return registry.shared_topics(registry_of(spark, tables_dir))
 
 
 def wildcard_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live sensors whose topic, used as a filter, is a wildcard or unusable."""
     return registry.wildcard_sensors(registry_of(spark, tables_dir))
 
 
 def live_sensors_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live and deleted sensors, and live topics, per stored sensor type."""
     return registry.sensors_by_type(registry_of(spark, tables_dir))
 
 
 def sensor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live sensors grouped by shared topics or equipment, transitively."""
     return registry.sensor_groups(registry_of(spark, tables_dir), checkpoint=cut_lineage)
 
 
@@ -236,18 +257,22 @@ def sensor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_sensor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered sensor ids of each well-formed request; malformed requests flagged."""
     return parsed_requests(spark, tables_dir).select("seq", "pos", "sensor_id", "status")
 
 
 def resolve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested id: its topic, or why the request stopped there."""
     return resolved_requests(spark, tables_dir).select("seq", "pos", "action", "sensor_id", "topic", "status")
 
 
 def subscription_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half-open intervals during which each topic filter is subscribed."""
     return intervals_of(spark, tables_dir)
 
 
 def unsubscribe_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscription intervals where deleting a sensor also unsubscribes its topic."""
     base = registry_of(spark, tables_dir)
     log = registry.apply_commands(base, commands_of(spark, tables_dir))
     deletions = registry.deletion_topics(base, log)
@@ -255,16 +280,19 @@ def unsubscribe_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic filters subscribed at the snapshot instant, with the time they opened."""
     return subscriptions.active_at(intervals_of(spark, tables_dir), ts_lit(SNAPSHOT_AT))
 
 
 def subscription_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open subscriptions at each hour of the month, with openings and closings."""
     return subscriptions.concurrency_by_hour(
         intervals_of(spark, tables_dir), ts_lit(MONTH_FIRST_HOUR), ts_lit(MONTH_LAST_HOUR)
     )
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: absent, malformed, fully resolved or stopped part-way, with counts."""
     reqs = requests_of(spark, tables_dir)
     parsed = subscriptions.parse_sensor_ids(reqs)
     resolved = subscriptions.resolve_requests(parsed, registry_of(spark, tables_dir))
@@ -272,6 +300,7 @@ def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disconnect_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The subscriptions each unsubscribe request actually closed."""
     return subscriptions.closed_by_unsubscribe(intervals_of(spark, tables_dir))
 
 
@@ -279,6 +308,7 @@ def disconnect_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message routed to each open subscription whose filter matches its topic."""
     return routing.route(raw_messages(spark, tables_dir, "ts", "topic"), intervals_of(spark, tables_dir)).select(
         "topic_filter", "seq", "ts", "topic", "by_wildcard"
     )
@@ -294,6 +324,7 @@ def topic_filter_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unregistered_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message topics that no live sensor's filter would receive."""
     reg = registry.live(registry_of(spark, tables_dir))
     filters = reg.select(F.col("topic").alias("topic_filter")).distinct()
     activity = traffic.topic_activity(messages_of(spark, tables_dir, "ts", "topic"))
@@ -326,30 +357,37 @@ def sensor_messages_for_ids(spark: SparkSession, tables_dir: str, id_list: str =
 
 
 def drain_until_idle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each queued delivery is sent by a drain with warm-up and idle cut-off."""
     return drained_of(spark, tables_dir)
 
 
 def idle_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of each queue separated by more than one idle second."""
     return delivery.idle_sessions(deliveries_of(spark, tables_dir), IDLE_S)
 
 
 def periodic_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each queue's deliveries grouped into five-second push periods."""
     return delivery.periodic_batches(deliveries_of(spark, tables_dir), PERIOD_S)
 
 
 def backlog_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undelivered messages of each queue right after every enqueue."""
     return delivery.backlog_depth(drained_of(spark, tables_dir))
 
 
 def backlog_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each queue's greatest backlog and when it was first reached."""
     return delivery.backlog_peak(delivery.backlog_depth(drained_of(spark, tables_dir)))
 
 
 def delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per queue: messages enqueued and delivered, and how long they waited."""
     return delivery.delivery_delay(drained_of(spark, tables_dir))
 
 
 def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All queues as one feed in arrival order, numbered from 1."""
     return delivery.merge_feeds(deliveries_of(spark, tables_dir))
 
 
@@ -382,6 +420,7 @@ def interval_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct message decoded as strict UTF-8, undecodable ones marked."""
     msgs = messages_of(spark, tables_dir, "payload")
     return msgs.select("seq", utf8_status("payload").alias("status"), utf8_text("payload").alias("text"))
 
@@ -404,14 +443,17 @@ def message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binary payloads decoded as the Protobuf reading record."""
     return readings.decode_protobuf(messages_of(spark, tables_dir, "payload"))
 
 
 def reading_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reading per distinct message from JSON text or binary payloads."""
     return readings_of(spark, tables_dir)
 
 
 def reading_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading count, extremes, mean and deviation per topic and hour."""
     return readings.hourly_stats(readings_of(spark, tables_dir))
 
 
@@ -421,26 +463,32 @@ def reading_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median, 95th and 99th percentile per topic."""
     return readings.daily_quantiles(readings_of(spark, tables_dir))
 
 
 def type_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings rolled up per sensor type (first topic level) and day."""
     return readings.type_daily_rollup(readings_of(spark, tables_dir))
 
 
 def device_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device sample time against broker receive time per topic."""
     return readings.clock_skew(readings_of(spark, tables_dir))
 
 
 def low_battery_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics whose latest reported battery level is below 20 percent."""
     return readings.low_battery(readings_of(spark, tables_dir))
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences longer than an hour between consecutive messages of a topic."""
     return readings.gaps(messages_of(spark, tables_dir, "ts", "topic"))
 
 
 def reading_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic's mean reading forecast for the next hour."""
     return readings.forecast_next_hour(readings_of(spark, tables_dir))
 
 
@@ -452,6 +500,7 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good and broken payloads per topic and day by format."""
     msgs = messages_of(spark, tables_dir, "ts", "topic", "payload")
     with_format = with_reading(msgs).select("topic", "ts", "payload", "format")
     return traffic.payload_quality(with_format)
@@ -461,6 +510,7 @@ def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, payload bytes and retained messages per topic and hour."""
     rows = raw_messages(spark, tables_dir, "ts", "topic", "payload", "retain").select(
         "seq", "ts", "topic", "retain", traffic.payload_bytes().alias("payload_len")
     )
@@ -468,43 +518,52 @@ def topic_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest topics by distinct messages."""
     return traffic.top_topics(messages_of(spark, tables_dir, "topic"))
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the bridge landed more than once."""
     return traffic.duplicates(read_table(spark, tables_dir, BROKER_MESSAGE).select("seq", "topic"))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: messages that arrived after later-stamped ones, and by how much."""
     return traffic.late_arrivals(messages_of(spark, tables_dir, "ts", "topic"))
 
 
 def retained_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retained message a new subscriber would get per topic."""
     raw = read_table(spark, tables_dir, BROKER_MESSAGE).filter(F.col("retain"))
     return traffic.retained_snapshot(distinct_messages(raw.select("seq", "ts", "topic", "payload", "retain")))
 
 
 def distinct_topics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active topics per day."""
     return traffic.distinct_topics_per_day(read_table(spark, tables_dir, BROKER_MESSAGE).select("ts", "topic"))
 
 
 def sensor_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per live sensor: messages on its topic and the first and last of them."""
     activity = traffic.topic_activity(messages_of(spark, tables_dir, "ts", "topic"))
     return traffic.last_seen(registry_of(spark, tables_dir), activity)
 
 
 def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live sensors with no message during the final day."""
     start, end = FINAL_DAY
     msgs = read_table(spark, tables_dir, BROKER_MESSAGE).select("ts", "topic")
     return traffic.silent_sensors(registry_of(spark, tables_dir), msgs, ts_lit(start), ts_lit(end))
 
 
 def deleted_sensor_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic still arriving on topics whose sensors are all deleted."""
     activity = traffic.topic_activity(messages_of(spark, tables_dir, "ts", "topic"))
     return traffic.deleted_sensor_traffic(sensor_rows(spark, tables_dir), activity)
 
 
 def enrich_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message with the live sensors registered on its exact topic."""
     return traffic.enrich(messages_of(spark, tables_dir, "ts", "topic"), registry_of(spark, tables_dir))
 
 
@@ -520,6 +579,7 @@ def messages_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kafka_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets missing inside each Kafka partition's observed range."""
     return traffic.kafka_offset_gaps(read_table(spark, tables_dir, KAFKA_RECORD).select("partition", "offset"))
 
 
@@ -535,6 +595,7 @@ def ingest_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each data request is valid, and why not."""
     return data_requests.request_status(read_table(spark, tables_dir, DATA_REQUEST))
 
 
