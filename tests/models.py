@@ -51,9 +51,16 @@ def check(cmd: dict) -> str:
     return "ok"
 
 
-def apply_log(registry: list[dict], commands: list[dict]):
-    """Sequential application; returns (final rows by id, status rows by seq)."""
+def apply_log(registry: list[dict], commands: list[dict], versions: dict | None = None):
+    """Sequential application; returns (final rows by id, status rows by seq).
+
+    When ``versions`` is given it collects, per id, the list of
+    ``(seq, topic, active)`` states the row went through, snapshot first.
+    """
     rows = {r["sensor_id"]: dict(r) for r in registry}
+    if versions is not None:
+        for r in registry:
+            versions[r["sensor_id"]] = [(None, r["topic"], r["active"])]
     next_id = max(rows, default=0)
     statuses = {}
     seen = set()
@@ -76,6 +83,8 @@ def apply_log(registry: list[dict], commands: list[dict]):
                     topic=topic,
                     active=True,
                 )
+                if versions is not None:
+                    versions[sid] = [(cmd["seq"], topic, True)]
             else:
                 row = rows.get(cmd["sensor_id"])
                 if row is None or not row["active"]:
@@ -90,6 +99,8 @@ def apply_log(registry: list[dict], commands: list[dict]):
                     )
                 else:
                     row["active"] = False
+                if versions is not None and status == "ok":
+                    versions[cmd["sensor_id"]].append((cmd["seq"], row["topic"], row["active"]))
         statuses[cmd["seq"]] = dict(seq=cmd["seq"], op=cmd["op"], status=status, sensor_id=sid, topic=topic)
     return rows, statuses
 

@@ -100,8 +100,14 @@ def test_random_histories_match_sequential_model(spark, drawn):
         commands.append(cmd(seq, c["op"], c["sensor_id"], c["sensor_name"], c["sensor_type"], c["sensor_eqp_id"],
                             T0 + timedelta(minutes=minute)))
     commands.append(dict(commands[0]))  # a retried request: the same row twice
-    want_rows, want_status = models.apply_log(SNAPSHOT, commands)
-    log = registry.apply_commands(frame(spark, SNAPSHOT, REGISTRY_SCHEMA), frame(spark, commands, COMMAND_SCHEMA))
+    versions: dict = {}
+    want_rows, want_status = models.apply_log(SNAPSHOT, commands, versions)
+    base = frame(spark, SNAPSHOT, REGISTRY_SCHEMA)
+    log = registry.apply_commands(base, frame(spark, commands, COMMAND_SCHEMA))
+    hist: dict = {}
+    for r in sorted(registry.history(base, log).collect(), key=lambda r: (r.sensor_id, r.version)):
+        hist.setdefault(r.sensor_id, []).append((r.seq, r.topic, r.active))
+    assert hist == versions
     got_rows = {r.sensor_id: r.asDict() for r in log.registry.collect()}
     assert got_rows == want_rows
     got_status = {r.seq: {k: r[k] for k in ("seq", "op", "status", "sensor_id", "topic")} for r in log.statuses.collect()}
