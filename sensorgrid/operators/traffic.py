@@ -251,3 +251,26 @@ def sensor_uptime(registry: DataFrame, messages: DataFrame, first_hour: Column,
             (F.coalesce("hours_with_traffic", F.lit(0)) / F.lit(float(hours))).alias("uptime"),
         )
     )
+
+
+def multi_filter_traffic(routed: DataFrame) -> DataFrame:
+    """Per exact topic: routed messages, how many went to more than one open filter at once, and the copies sent.
+
+    ``routed`` holds one row per ``(topic_filter, seq)`` with ``topic`` and
+    ``by_wildcard``.  A topic shared by several sensors' subscriptions, or
+    matched by overlapping wildcards, is sent once per filter; ``deliveries``
+    minus ``routed_messages`` is the traffic the overlap adds.  The first
+    aggregation spreads on ``(topic, seq)``; the second runs map-side partial
+    counts, so a topic holding much of the traffic does not land whole in one
+    task.
+    """
+    per_message = routed.groupBy("topic", "seq").agg(
+        F.count("*").alias("filters"), F.count_if("by_wildcard").alias("wildcard_filters")
+    )
+    return per_message.groupBy("topic").agg(
+        F.count("*").alias("routed_messages"),
+        F.count_if(F.col("filters") > 1).alias("multi_filter_messages"),
+        F.sum("filters").cast("long").alias("deliveries"),
+        F.sum("wildcard_filters").cast("long").alias("wildcard_deliveries"),
+        F.max("filters").cast("long").alias("max_filters"),
+    )

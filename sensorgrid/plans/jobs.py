@@ -621,6 +621,11 @@ def filter_fanout_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.filter_fanout_daily(route_messages(spark, tables_dir))
 
 
+def subscription_duplicate_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: routed messages sent to more than one open filter at once, and the copies that adds."""
+    return traffic.multi_filter_traffic(route_messages(spark, tables_dir))
+
+
 def sensor_uptime_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the month's hours in which each live sensor's exact topic carried a message."""
     hours = int((MONTH_LAST_HOUR - MONTH_FIRST_HOUR).total_seconds() // 3600) + 1

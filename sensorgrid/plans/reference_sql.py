@@ -590,3 +590,20 @@ SENSOR_UPTIME_HOURLY = _with(
       WHERE ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-04-01 00:00:00+00') h
     ON h.topic = l.topic GROUP BY l.sensor_id, l.topic""",
 )
+
+SUBSCRIPTION_DUPLICATE_TRAFFIC = _with(
+    _INTERVALS + "," + _MESSAGES,
+    f""", routed AS (
+      SELECT DISTINCT i.topic_filter, m.seq, m.topic,
+             i.topic_filter LIKE '%+%' OR i.topic_filter LIKE '%#%' AS wild
+      FROM messages m JOIN intervals i
+        ON m.ts >= i.start_ts AND (i.end_ts IS NULL OR m.ts < i.end_ts)
+       AND {_MATCH.format(f="i.topic_filter", t="m.topic")}
+    ), per_message AS (
+      SELECT topic, seq, count(*) AS filters, count(*) FILTER (WHERE wild) AS wild_filters
+      FROM routed GROUP BY topic, seq
+    )
+    SELECT topic, count(*) AS routed_messages, count(*) FILTER (WHERE filters > 1) AS multi_filter_messages,
+           sum(filters) AS deliveries, sum(wild_filters) AS wildcard_deliveries, max(filters) AS max_filters
+    FROM per_message GROUP BY topic""",
+)
