@@ -223,3 +223,60 @@ def score_readings(readings: DataFrame, model: DataFrame, threshold: float = 6.0
         (F.abs(score) > F.lit(threshold)).alias("is_anomaly"),
     )
 
+
+
+def unit_spans(readings: DataFrame) -> DataFrame:
+    """``topic, unit, first, last, n``: each unit's first and last ``(ts, seq)`` and count on a topic.
+
+    Only decoded readings with a unit count; blank units count as missing.
+    Map-side partial aggregates reduce the readings before the shuffle, so a
+    topic holding much of the traffic is never sorted in one task.
+    """
+    order = F.struct("ts", "seq")
+    return (
+        good_readings(readings)
+        .filter(F.trim("unit") != "")
+        .groupBy("topic", "unit")
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.count("*").alias("n"))
+    )
+
+
+def unit_drift(spans: DataFrame) -> DataFrame:
+    """Topics whose decoded unit changes: first and last unit, and when another unit first appeared.
+
+    ``spans`` comes from ``unit_spans`` and is read twice, so callers with an
+    expensive input store it first.  Returns ``topic, units, first_unit,
+    first_ts, last_unit, last_ts, changed_ts, readings`` for topics with more
+    than one distinct unit; ``changed_ts`` is the earliest reading whose unit
+    differs from the topic's first unit, which is the earliest first
+    appearance among the topic's other units.  Ties in ``ts`` are broken by
+    ``seq``.
+    """
+    per_topic = (
+        spans.groupBy("topic")
+        .agg(
+            F.count("*").alias("units"),
+            F.min_by("unit", "first").alias("first_unit"),
+            F.min("first").alias("first"),
+            F.max_by("unit", "last").alias("last_unit"),
+            F.max("last").alias("last"),
+            F.sum("n").alias("readings"),
+        )
+        .filter(F.col("units") > 1)
+    )
+    changed = (
+        spans.join(per_topic.select("topic", "first_unit"), "topic")
+        .filter(F.col("unit") != F.col("first_unit"))
+        .groupBy("topic")
+        .agg(F.min("first.ts").alias("changed_ts"))
+    )
+    return per_topic.join(changed, "topic").select(
+        "topic",
+        "units",
+        "first_unit",
+        F.col("first.ts").alias("first_ts"),
+        "last_unit",
+        F.col("last.ts").alias("last_ts"),
+        "changed_ts",
+        F.col("readings").cast("long").alias("readings"),
+    )

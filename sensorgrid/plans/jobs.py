@@ -487,6 +487,12 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.gaps(messages_of(spark, tables_dir, "ts", "topic"))
 
 
+def reading_unit_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics whose decoded unit changes over time, with the first and last unit and when it changed."""
+    spans = cut_lineage(readings.unit_spans(readings_of(spark, tables_dir)), "unit_spans")
+    return readings.unit_drift(spans)
+
+
 def reading_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic's mean reading forecast for the next hour."""
     return readings.forecast_next_hour(readings_of(spark, tables_dir))

@@ -130,3 +130,50 @@ def test_anomaly_model_flags_injected_spikes(spark):
     scored = readings.score_readings(df, readings.type_model(df)).collect()
     flagged = {r.seq for r in scored if r.is_anomaly}
     assert flagged == {400, 401}
+
+
+def drift_by_scan(rows):
+    """Unit drift by walking each topic's good readings in (ts, seq) order."""
+    by_topic: dict = {}
+    for r in rows:
+        if r["format"] in ("json", "protobuf") and r["unit"] is not None and r["unit"].strip() != "":
+            by_topic.setdefault(r["topic"], []).append(r)
+    out = {}
+    for topic, rs in by_topic.items():
+        rs.sort(key=lambda r: (r["ts"], r["seq"]))
+        units = {r["unit"] for r in rs}
+        if len(units) < 2:
+            continue
+        changed = next(r["ts"] for r in rs if r["unit"] != rs[0]["unit"])
+        out[topic] = dict(topic=topic, units=len(units), first_unit=rs[0]["unit"], first_ts=rs[0]["ts"],
+                          last_unit=rs[-1]["unit"], last_ts=rs[-1]["ts"], changed_ts=changed, readings=len(rs))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unit_drift_equals_sequential_scan(spark, scale):
+    folder = tables(scale)
+    want = drift_by_scan([r.asDict() for r in jobs.reading_values(spark, folder).collect()])
+    got = {r.topic: r.asDict() for r in jobs.reading_unit_drift(spark, folder).collect()}
+    assert got == want
+
+
+def test_unit_drift_hand_written(spark):
+    from datetime import datetime, timezone
+
+    t = [datetime(2026, 3, 2, 0, m, tzinfo=timezone.utc) for m in range(6)]
+    rows = [
+        (1, t[0], "a", "json", "C"),
+        (2, t[1], "a", "json", " "),  # a blank unit is missing, not a change
+        (4, t[2], "a", "json", "K"),
+        (3, t[2], "a", "protobuf", "F"),  # same instant as seq 4: seq 3 comes first
+        (5, t[3], "a", "bad", "X"),  # undecodable rows carry no unit
+        (6, t[4], "a", "json", "C"),
+        (7, t[0], "b", "json", "ppm"),
+        (8, t[5], "b", "json", "ppm"),
+        (9, t[1], "c", "json", None),
+    ]
+    frame = spark.createDataFrame(rows, "seq long, ts timestamp, topic string, format string, unit string")
+    got = [r.asDict() for r in readings.unit_drift(readings.unit_spans(frame)).collect()]
+    assert got == [dict(topic="a", units=3, first_unit="C", first_ts=t[0].replace(tzinfo=None), last_unit="C",
+                        last_ts=t[4].replace(tzinfo=None), changed_ts=t[2].replace(tzinfo=None), readings=4)]
