@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorgrid.llm.words import split_words, text_bytes
+from sensorgrid.llm.words import shards, split_words, text_bytes
 
 #: Shares of a text's bytes, by the bytes they count.
 SHARES = {
@@ -68,7 +68,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text", carry: list[str] |
     known = {f.name: f.dataType for f in docs.schema.fields}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (shard for whole in batches for shard in shards(whole, "__text")):
             values = statistics_of(batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + [pa.array(v, pa.float64()) for v in values], kept + STATISTICS)
 

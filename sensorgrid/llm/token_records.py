@@ -16,9 +16,11 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +34,9 @@ from sensorgrid.llm.words import repeat_ranges, shards, text_bytes
 
 END_ID = 0
 FILE_BYTES = 256 << 20
-READ_BYTES = 16 << 20
+READ_BYTES = 4 << 20
 FRAME_BYTES = 16
+MOST_PIECES = 300_000
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z")) & (_BYTES < 128)
@@ -73,27 +76,44 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         splitter = self.tokenizer.pre_tokenizer
         by_word = splitter is not None and "ByteLevel(add_prefix_space=False" in repr(splitter) and "use_regex=True" in repr(splitter)
+        self._forget()
         self.by_piece = by_word and self.tokenizer.normalizer is None and self.tokenizer.post_processor is None
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with END_ID after each, and the offsets of the texts in them.
 
-        Where the tokenizer cuts words apart, each different piece is encoded once.
+        Where the tokenizer cuts words apart, pieces that come again aren't encoded again.
         """
         if self.by_piece:
             pieces, at = split_pieces(column)
             coded = pieces.dictionary_encode()
-            texts, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            codes = self._learn(coded.dictionary)[coded.indices.to_numpy()]
         else:
-            texts = column.fill_null("").to_pylist()
-            codes, at = np.arange(len(texts)), np.arange(len(texts) + 1)
+            self._forget()
+            self._encode(column.fill_null("").to_pylist())
+            codes, at = np.arange(1, len(column) + 1), np.arange(len(column) + 1)
+        codes = np.insert(codes, at[1:], 0)
+        sizes = self.sizes[codes]
+        ends = np.append(0, np.cumsum(sizes))
+        return self.flat[repeat_ranges((np.cumsum(self.sizes) - self.sizes)[codes], sizes)], ends[at + np.arange(len(at))]
+
+    def _forget(self) -> None:
+        """Known pieces, their ids one after the other, and how many each has; END_ID comes first."""
+        self.known, self.flat, self.sizes = pa.array([], pa.large_string()), np.array([END_ID], np.uint32), np.array([1])
+
+    def _encode(self, texts: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        found.append([END_ID])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        codes = np.insert(codes.astype(np.int64), at[1:], len(found) - 1)
-        ends = np.append(0, np.cumsum(sizes[codes]))
-        return flat[repeat_ranges((np.cumsum(sizes) - sizes)[codes], sizes[codes])], ends[at + np.arange(len(at))]
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.uint32))
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Numbers of the pieces; those met before aren't encoded again."""
+        if len(self.known) > MOST_PIECES:
+            self._forget()
+        new = pieces.filter(pc.is_null(pc.index_in(pieces, value_set=self.known)))
+        self.known = pa.concat_arrays([self.known, new])
+        self._encode(new.to_pylist())
+        return pc.index_in(pieces, value_set=self.known).to_numpy().astype(np.int64) + 1
 
 
 def frame(ids: np.ndarray, offsets: np.ndarray, width: int) -> tuple[bytes, np.ndarray]:

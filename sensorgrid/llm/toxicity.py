@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorgrid.llm.words import split_words
+from sensorgrid.llm.words import shards, split_words
 from sensorgrid.sources.workspace import cut_lineage
 
 MAX_EXAMPLES = 20_000
@@ -145,7 +145,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = texts.join(F.broadcast(firsts), "id", "left_semi")
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (shard for whole in batches for shard in shards(whole, "text")):
             rows, codes, terms = word_terms(batch.column("text"))
             for kind in terms:
                 alike = kind.dictionary_encode()
@@ -169,7 +169,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         vocabulary = sorted(r.term for r in terms.where(telling).select("term").collect())
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (shard for whole in batches for shard in shards(whole, "text")):
             rows, terms, counts = count_terms(batch.column("text"), pa.array(vocabulary, pa.large_string()))
             ends = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)), pa.int32())
             lists = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int64())) for x in (terms, counts)]
@@ -197,7 +197,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
     arrow = pa.list_(pa.struct([("id", pa.int64() if id_type == T.LongType() else pa.string()), ("toxic", pa.bool_()), ("cosine", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (shard for whole in batches for shard in shards(whole, "__text")):
             scores, evidence = shared.value.vote(batch.column(batch.num_columns - 1), k)
             columns = [batch.column(i) for i in range(len(kept))] + [pa.array(scores), pa.array(evidence, arrow)]
             yield pa.RecordBatch.from_arrays(columns, kept + ["score", "evidence"])
