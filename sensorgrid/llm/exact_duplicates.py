@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorgrid.llm.marks import BITS, with_marks
 from sensorgrid.sources.workspace import cut_lineage
 
 PREFIX = 256
-FILTER_BITS = 1 << 24
 
 
 def normalised(text: Column) -> Column:
@@ -24,7 +24,7 @@ def normalised(text: Column) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = PREFIX, filter_bits: int = FILTER_BITS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = PREFIX, filter_bits: int = BITS
 ) -> DataFrame:
     """Rows (id, digest, keep_id, group_size) of the documents whose normalised text occurs more than once.
 
@@ -38,10 +38,8 @@ def exact_duplicates(
     sizes = heads.groupBy("size").agg(F.count("*").alias("n")).where("n > 1")
     alike = heads.join(sizes, "size", "left_semi").groupBy("size", "head").agg(F.count("*").alias("n")).where("n > 1")
 
-    bit = F.pmod(F.xxhash64("size", "head"), F.lit(filter_bits))
-    word, place = F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int").alias("place")
-    marks = alike.select(word, place).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("marks"))
-    left = sized.select("*", word, place).join(F.broadcast(marks), "word").where("getbit(marks, place) = 1")
+    key = F.xxhash64("size", "head")
+    left = with_marks(sized, key, alike.select(key), "alike", filter_bits).where("alike")
 
     whole = cut_lineage(left.select("id", F.sha2("text", 256).alias("digest")), "text-digests")
     groups = whole.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from sensorgrid.llm.marks import with_marks
 from sensorgrid.sources.workspace import cut_lineage
 
 MOST = 3.0
@@ -188,9 +189,22 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", **options: int) -> DataFrame:
-    """The documents of the mix: each row as often as ``mix_sources`` takes it, with its own columns."""
-    taken = mix_sources(docs, id_col, source_col, text_col, **options).where("copies > 0")
-    taken = taken.select(*[F.col(c).alias(f"__{n}") for c, n in ((id_col, "id"), (source_col, "source"), ("size", "size"), ("copies", "copies"))])
-    same = F.col(id_col).eqNullSafe(F.col("__id")) & F.col(source_col).eqNullSafe(F.col("__source")) & (F.col("__words") == F.col("__size"))
-    rows = docs.withColumn("__words", word_count(F.col(text_col))).join(taken, same)
+    """The documents of the mix: each row as often as ``mix_sources`` takes it, with its own columns.
+
+    Most documents of a source are taken equally often, so only the others are
+    joined with what was decided for them.
+    """
+    taken = cut_lineage(mix_sources(docs, id_col, source_col, text_col, **options), "mix")
+    taken = taken.toDF("__id", "__source", "__size", "__source_size", "__target", "__copies", "__rows")
+    usual = taken.groupBy("__source").agg(F.mode("__copies", True).alias("__usual"))
+    usual = cut_lineage(usual, "usual-copies")
+    others = taken.join(usual.withColumnRenamed("__source", "__s"), F.col("__source").eqNullSafe(F.col("__s"))).where("__copies != __usual")
+    others = cut_lineage(others.select("__id", "__source", "__size", "__copies"), "unusual-copies")
+
+    same_source = F.col(source_col).eqNullSafe(F.col("__source"))
+    marked = with_marks(docs, F.xxhash64(id_col), others.select(F.xxhash64("__id")), "__maybe").join(usual, same_source).drop("__source")
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & same_source & (word_count(F.col(text_col)) == F.col("__size"))
+    settled = marked.where("NOT __maybe").select(*docs.columns, F.col("__usual").alias("__copies"))
+    joined = marked.where("__maybe").join(others, same, "left").select(*docs.columns, F.coalesce("__copies", "__usual").alias("__copies"))
+    rows = settled.unionByName(joined).where("__copies > 0")
     return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("__copy")).drop("__copy")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.mixing import land, mix_sources, move_fractions, word_count
+from sensorgrid.llm.mixing import land, mix_sources, move_fractions, take_mix, word_count
 
 
 def targets_by_hand(sizes):
@@ -44,7 +45,7 @@ def test_mix(spark):
     rows = []
     for source, count, longest in [("a", 900, 40), ("b", 30, 20), ("B", 200, 60), ("é", 100, 9), (None, 80, 30), ("", 60, 50), ("empty", 5, 0)]:
         rows += [(len(rows) + i, " \n".join(["w"] * rng.randint(min(1, longest), longest)), source, "x") for i in range(count)]
-    rows += [rows[0], rows[0], (5000, None, "a", "x"), (5001, "w w w", "a", "x"), (5002, "w " * 3000, "B", "x")]
+    rows += [rows[0], rows[0], (5000, None, "a", "x"), (5001, "w\u00a0w w", "a", "x"), (5002, "w " * 3000, "B", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string")
     got = mix_sources(docs).collect()
     sizes, taken = defaultdict(int), defaultdict(int)
@@ -57,6 +58,9 @@ def test_mix(spark):
     for r in got:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(wanted[r.source])
     assert {s: taken[s] for s in wanted} == pytest.approx(wanted, abs=3)
+    copies = {(r.doc_id, r.size): r.copies for r in got}
+    expected = Counter(row for row in rows for _ in range(copies[row[0], len(re.findall("[^\x20\x09-\x0d]+", row[1] or ""))]))
+    assert Counter(tuple(r) for r in take_mix(docs).collect()) == expected
     again = mix_sources(docs.repartition(7)).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, got))
 
@@ -65,4 +69,4 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "", "a"), (2, None, None)], "doc_id long, text string, source string")
     assert sorted((r.doc_id, r.size, r.target, r.copies) for r in mix_sources(docs).collect()) == [(1, 0, 0.0, 0), (2, 0, 0.0, 0)]
     assert mix_sources(docs.limit(0)).count() == 0
-    assert spark.range(1).select(word_count(F.lit(" a\x0bb\x00c d  e"))).first()[0] == 3
+    assert spark.range(1).select(word_count(F.lit(" a\x0bb\x00c\u2003d  e"))).first()[0] == 3
