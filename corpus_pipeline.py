@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.decontamination import benchmark_phrases, find_contamination, is_contaminated
+from sensorgrid.llm.marks import without
 from sensorgrid.llm.mixing import take_mix
 from sensorgrid.llm.near_duplicates import near_duplicates
 from sensorgrid.llm.queries import TOXIC, table, tokenised, training_labels
@@ -27,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the least id."""
     dropped = near_duplicates(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, "doc_id", cut_lineage(dropped, "dropped"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
