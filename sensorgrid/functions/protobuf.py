@@ -68,16 +68,20 @@ def _skip(buf: bytes, i: int, field: int, wire_type: int) -> int:
         length, i = _varint(buf, i)
         end = i + length
     elif wire_type == 3:
-        while True:
+        open_groups = [field]
+        while open_groups:
             key, i = _varint(buf, i)
             inner_field, inner_type = key >> 3, key & 7
             if inner_type == 4:
-                if inner_field != field:
+                if inner_field != open_groups.pop():
                     raise WireError("mismatched end group")
-                return i
-            if inner_field == 0:
+            elif inner_field == 0:
                 raise WireError("field number 0")
-            i = _skip(buf, i, inner_field, inner_type)
+            elif inner_type == 3:
+                open_groups.append(inner_field)
+            else:
+                i = _skip(buf, i, inner_field, inner_type)
+        return i
     else:
         raise WireError("invalid wire type")
     if end > n:

@@ -144,41 +144,34 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_hour(readings: DataFrame, history_hours: int = 24, alpha: float = 0.5) -> DataFrame:
-    """Forecast each topic's mean reading for the hour after its last observed hour.
-
-    Two forecasts per topic from its hourly means: a least-squares linear
-    trend over the last ``history_hours`` observed hours (``regr_slope`` and
-    ``regr_intercept`` aggregates), and an exponentially weighted mean with
-    smoothing ``alpha`` over the same hours.  ``forecast`` is the trend when
-    at least three hours exist, else the weighted mean.  Everything is grouped
-    aggregates and a window over one topic's hours.
+def forecast_next_hour(readings: DataFrame, half_life_hours: float = 24.0) -> DataFrame:
+    """Forecast each topic's mean reading for the hour after the last one in the data.
+
+    A straight line is fitted to all of the topic's hourly means, in which an
+    hour counts half as much as one ``half_life_hours`` later, and read one hour
+    past the topic's last.  Without a slope, as with a single hour, it is level.
     """
-    means = hourly_means(readings)
-    recent_rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("hour").desc()))
-    recent = means.withColumn("_age", recent_rank - 1).filter(F.col("_age") < history_hours)
-    x = (F.unix_micros("hour") / F.lit(MICROS_PER_HOUR)).cast("double")
-    weight = F.pow(F.lit(1.0 - alpha), F.col("_age"))
-    fitted = recent.groupBy("topic").agg(
-        F.max("hour").alias("last_hour"),
+    means = hourly_means(readings).withColumn("x", F.unix_micros("hour") / F.lit(MICROS_PER_HOUR))
+    lasts = means.groupBy("topic").agg(F.max("x").alias("last"))
+    next_hour = means.agg((F.max("x") + 1).alias("next"))
+    age = F.col("last") - F.col("x")
+    weight = F.pow(F.lit(0.5), age / F.lit(half_life_hours))
+    sums = means.join(lasts, "topic").withColumns({"w": weight, "x": -age}).groupBy("topic").agg(
         F.count("*").alias("hours_used"),
-        F.regr_slope("mean", x).alias("_slope"),
-        F.regr_intercept("mean", x).alias("_intercept"),
-        (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("ewma"),
+        F.sum("w").alias("w"),
+        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("x"),
+        (F.sum(F.col("w") * F.col("mean")) / F.sum("w")).alias("y"),
+        (F.sum(F.col("w") * F.col("x") * F.col("x")) / F.sum("w")).alias("xx"),
+        (F.sum(F.col("w") * F.col("x") * F.col("mean")) / F.sum("w")).alias("xy"),
     )
-    next_hour = F.timestamp_micros(F.unix_micros("last_hour") + F.lit(MICROS_PER_HOUR))
-    next_x = (F.unix_micros(next_hour) / F.lit(MICROS_PER_HOUR)).cast("double")
-    trend = F.col("_intercept") + F.col("_slope") * next_x
-    return fitted.select(
+    spread = F.col("xx") - F.col("x") * F.col("x")
+    slope = F.when(spread > 1e-9, (F.col("xy") - F.col("x") * F.col("y")) / spread).otherwise(0.0)
+    return sums.select(
         "topic",
-        next_hour.alias("forecast_hour"),
+        F.timestamp_micros((F.lit(next_hour.scalar()) * F.lit(MICROS_PER_HOUR)).cast("long")).alias("forecast_hour"),
         "hours_used",
-        trend.alias("trend"),
-        "ewma",
-        F.when((F.col("hours_used") >= 3) & trend.isNotNull(), trend).otherwise(F.col("ewma")).alias("forecast"),
-        F.when((F.col("hours_used") >= 3) & trend.isNotNull(), F.lit("trend"))
-        .otherwise(F.lit("ewma"))
-        .alias("method"),
+        slope.alias("slope"),
+        (F.col("y") + slope * (1 - F.col("x"))).alias("forecast"),
     )
 
 

@@ -19,7 +19,6 @@ id is split by adaptive skew handling instead of landing in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import MICROS_PER_DAY
 from sensorgrid.functions.topics import derive_topic, filter_kind
+from sensorgrid.operators.components import connected_components
 from sensorgrid.operators.ordering import positions, running_sum, time_bucket
 from sensorgrid.sources.tables import distinct_commands
 
@@ -363,6 +363,7 @@ def history(registry: DataFrame, log: AppliedLog, bucket_micros: int = MICROS_PE
         F.col("sensor_name").alias("_s_name"),
         F.col("sensor_type").alias("_s_type"),
         F.col("eqp_id").alias("_s_eqp"),
+        F.col("topic").alias("_s_topic"),
     )
     created_fields = changes.filter(F.col("op") == CREATE).select(
         "sensor_id",
@@ -382,6 +383,8 @@ def history(registry: DataFrame, log: AppliedLog, bucket_micros: int = MICROS_PE
             F.coalesce(F.col(f"u.{upd}"), F.col(created), F.col(snap))
         )
 
+    # A stored topic need not follow from type and equipment; a delete leaves it alone.
+    kept_as_stored = is_delete & F.col("u").isNull() & F.col("_c_type").isNull()
     name = field("sensor_name", "sensor_name", "_c_name", "_s_name")
     stype = field("sensor_type", "sensor_type", "_c_type", "_s_type")
     eqp = field("eqp_id", "eqp_id", "_c_eqp", "_s_eqp")
@@ -392,7 +395,7 @@ def history(registry: DataFrame, log: AppliedLog, bucket_micros: int = MICROS_PE
         name.alias("sensor_name"),
         stype.alias("sensor_type"),
         eqp.alias("eqp_id"),
-        derive_topic(stype, eqp).alias("topic"),
+        F.when(kept_as_stored, F.col("_s_topic")).otherwise(derive_topic(stype, eqp)).alias("topic"),
         (~is_delete).alias("active"),
         "seq",
     )
@@ -538,42 +541,19 @@ def lookup_ids(registry: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def sensor_groups(
-    registry: DataFrame, checkpoint: Callable[[DataFrame], DataFrame] | None = None, max_rounds: int = 64
-) -> DataFrame:
+def sensor_groups(registry: DataFrame) -> DataFrame:
     """Connected components of live sensors linked by an equal topic or equal equipment id.
 
-    Minimum-label propagation on the bipartite graph sensor - topic and
-    sensor - equipment: each round every topic and equipment takes the least
-    label of its sensors (a grouped aggregate with map-side combine), then
-    every sensor takes the least label of its topic and equipment.  Rounds
-    stop when no label changes; ``checkpoint`` cuts the lineage between
-    rounds.  ``group_id`` is the least sensor id in the component.
+    Each sensor is tied to the least sensor with its topic and to the least with
+    its equipment.  ``group_id`` is the least sensor id in the component.
     """
     nodes = live(registry).select("sensor_id", "topic", "eqp_id")
-    labels = nodes.withColumn("label", F.col("sensor_id"))
-    for _ in range(max_rounds):
-        by_topic = labels.groupBy("topic").agg(F.min("label").alias("t_label"))
-        by_eqp = labels.groupBy("eqp_id").agg(F.min("label").alias("e_label"))
-        nxt = (
-            labels.join(by_topic, "topic")
-            .join(by_eqp, "eqp_id")
-            .select(
-                "sensor_id",
-                "topic",
-                "eqp_id",
-                F.least("label", "t_label", "e_label").alias("label"),
-                (F.least("t_label", "e_label") < F.col("label")).alias("_moved"),
-            )
-        )
-        if checkpoint is not None:
-            nxt = checkpoint(nxt)
-        if nxt.filter("_moved").limit(1).count() == 0:
-            labels = nxt.drop("_moved")
-            break
-        labels = nxt.drop("_moved")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "sensor_id", F.col("label").alias("group_id"), "group_size"
+    ties = [
+        nodes.join(nodes.groupBy(key).agg(F.min("sensor_id").alias("least")), key).select("sensor_id", "least")
+        for key in ("topic", "eqp_id")
+    ]
+    groups = connected_components(ties[0].unionByName(ties[1]))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("sensor_id"), F.col("component").alias("group_id"), "group_size"
     )
-

@@ -20,7 +20,7 @@ from sensorgrid.operators.registry import live
 SUBSCRIBE, UNSUBSCRIBE = "subscribe", "unsubscribe"
 OK, MALFORMED, NOT_FOUND, BAD_FILTER, SKIPPED = "ok", "malformed", "not_found", "bad_filter", "skipped"
 
-_TOKEN = r"^[+-]?[0-9]+$"
+_TOKEN = r"^[+-]?[0-9]+\z"
 
 
 def parse_id_list(ids: Column) -> Column:

@@ -250,7 +250,7 @@ def live_sensors_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live sensors grouped by shared topics or equipment, transitively."""
-    return registry.sensor_groups(registry_of(spark, tables_dir), checkpoint=cut_lineage)
+    return registry.sensor_groups(registry_of(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- subscription jobs
@@ -344,16 +344,14 @@ def sensor_messages_for_ids(spark: SparkSession, tables_dir: str, id_list: str =
         subscriptions.parse_sensor_ids(request), registry_of(spark, tables_dir)
     ).filter(F.col("status") == subscriptions.OK)
     filters = resolved.select(F.col("topic").alias("topic_filter")).distinct()
-    msgs = messages_of(spark, tables_dir, "ts", "topic", "payload").select(
-        "seq", "ts", "topic", utf8_text("payload").alias("text")
-    ).filter(F.col("text").isNotNull())
-    pairs = routing.filter_topic_pairs(filters, msgs.select("topic").distinct())
+    landed = read_table(spark, tables_dir, BROKER_MESSAGE)
+    pairs = routing.filter_topic_pairs(filters, landed.select("topic").distinct())
     ids = resolved.select("sensor_id", F.col("topic").alias("topic_filter")).distinct()
-    return (
-        msgs.join(pairs.select("topic_filter", "topic"), "topic")
-        .join(ids, "topic_filter")
-        .select("sensor_id", "seq", "ts", "text")
-    )
+    wanted = pairs.join(ids, "topic_filter").select("sensor_id", "topic").distinct()
+    # Only messages of these sensors are compared for repeats.
+    found = distinct_messages(landed.join(wanted, "topic").select("sensor_id", "seq", "ts", "payload"))
+    texts = found.select("sensor_id", "seq", "ts", utf8_text("payload").alias("text"))
+    return texts.filter(F.col("text").isNotNull())
 
 
 def drain_until_idle(spark: SparkSession, tables_dir: str) -> DataFrame:

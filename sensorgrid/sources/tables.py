@@ -104,15 +104,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming scan of one table: every new ``<name>.parquet`` file landing in ``tables_dir``.
+    """Streaming scan of one table, stored as a single file or as a folder of part files.
 
-    A table may be a single file or a directory of part files; the glob filter
-    keeps the other tables that share the directory out of the stream.
+    A plain path to a single file is no valid stream source, but a pattern that
+    matches just this name is, and it covers both layouts.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def stream_files(

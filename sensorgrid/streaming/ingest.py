@@ -10,58 +10,42 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorgrid.functions.time import utc_day
 from sensorgrid.sources import kafka
 from sensorgrid.sources.tables import MESSAGE_SCHEMA
-from sensorgrid.streaming.batches import before, ensure_table, once, write_batch
+from sensorgrid.streaming.batches import before, ensure_table, once, read_batches, unseen, write_batch
 
 DEFAULT_LATENESS = "5 days"
 
 
+_STORED_MESSAGE = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("day", T.DateType())])
+
+
 def ingest_broker_files(
-    messages: DataFrame,
-    target: str,
-    quarantine: str,
-    checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
+    messages: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Land a stream of broker messages into a clean, day-partitioned message table.
+    """Land a stream of broker messages into a clean message table, partitioned by day.
 
     ``messages`` is a streaming DataFrame with the broker message schema.
-    Rows missing ``seq``, ``ts`` or ``topic`` go to ``quarantine``.  The rest
-    are deduplicated on ``seq`` with state kept for the ``lateness``
-    allowance (copies land within it) and appended to ``target`` by the file
-    sink, whose commit log makes restarts exactly-once.  Two queries are
-    started; both checkpoint under ``checkpoint``.
+    Rows missing ``seq``, ``ts`` or ``topic`` go to ``quarantine``.  Of the rest,
+    copies share ``seq`` and ``ts``; those already stored for their day are
+    dropped.  Messages count as new however late they are.
     """
+    spark = messages.sparkSession
+    ensure_table(spark, target, _STORED_MESSAGE, ("day",))
+    ensure_table(spark, quarantine, MESSAGE_SCHEMA)
     complete = F.col("seq").isNotNull() & F.col("ts").isNotNull() & F.col("topic").isNotNull()
-    clean = (
-        messages.filter(complete)
-        .withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .withColumn("day", utc_day("ts"))
-    )
-    rejected = messages.filter(~complete)
-
-    def start(df: DataFrame, path: str, name: str, partition: list[str]) -> StreamingQuery:
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .outputMode("append")
-        )
-        if partition:
-            writer = writer.partitionBy(*partition)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
-
-    return [
-        start(clean, target, "messages", ["day"]),
-        start(rejected, quarantine, "quarantine", []),
-    ]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter(~complete), quarantine, batch_id)
+        clean = batch.filter(complete).withColumn("day", utc_day("ts"))
+        write_batch(unseen(clean, target, _STORED_MESSAGE, batch_id, ["seq"]), target, batch_id, ("day",))
+
+    writer = messages.writeStream.foreachBatch(once(handle)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return [writer.start()]
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """The six message columns of an ingested table (the file sink's log decides what is visible)."""
-    return spark.read.parquet(target).select(*MESSAGE_SCHEMA.fieldNames())
+    """The six message columns of an ingested table."""
+    return read_batches(spark, target, _STORED_MESSAGE).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 KAFKA_MESSAGE_SCHEMA = T.StructType(

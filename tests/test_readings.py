@@ -96,19 +96,19 @@ def test_type_rollup(spark, decoded):
     assert (got["topics"].values == want.sort_index()["topics"].values).all()
 
 
-def test_forecast_matches_least_squares(spark, decoded):
+def test_forecast_matches_weighted_least_squares(spark, decoded):
     folder, frame = decoded
     g = good(frame)
     g["hour"] = g["ts"].dt.floor("h")
     means = g.groupby(["topic", "hour"])["value"].mean().rename("mean").reset_index()
     got = {r.topic: r for r in jobs.reading_forecast(spark, folder).collect()}
     for topic, part in list(means.groupby("topic"))[:40]:
-        recent = part.sort_values("hour").tail(24)
-        x = recent["hour"].astype("int64").values / 3.6e12
-        if len(recent) >= 3 and np.ptp(x) > 0:
-            slope, intercept = np.polyfit(x, recent["mean"].values, 1)
-            want = intercept + slope * (x.max() + 1)
-            assert math.isclose(got[topic].forecast, want, rel_tol=1e-6, abs_tol=1e-6)
+        x = (part["hour"] - part["hour"].max()).dt.total_seconds().values / 3600
+        if len(part) > 1:
+            slope, level = np.polyfit(x, part["mean"].values, 1, w=0.5 ** (-x / 48))
+        else:
+            slope, level = 0.0, part["mean"].iloc[0]
+        assert math.isclose(got[topic].forecast, level + slope, rel_tol=1e-6, abs_tol=1e-6)
 
 
 def test_forecast_holds_out_a_trend(spark):
@@ -118,7 +118,7 @@ def test_forecast_holds_out_a_trend(spark):
                                      "sample_ms long, value double, unit string, battery long")
     train = df.filter(df.seq < 29)
     got = readings.forecast_next_hour(train).collect()[0]
-    assert got.method == "trend" and math.isclose(got.forecast, 2.0 * 29 + 1.0, rel_tol=1e-9)
+    assert math.isclose(got.forecast, 2.0 * 29 + 1.0, rel_tol=1e-9)
 
 
 def test_anomaly_model_flags_injected_spikes(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from sensorgrid.operators import registry
@@ -91,7 +91,7 @@ command = st.builds(
 )
 
 
-@settings(max_examples=15, deadline=None)
+@settings(phases=[Phase.explicit, Phase.reuse, Phase.generate], max_examples=15, deadline=None)
 @given(st.lists(command, min_size=1, max_size=25))
 def test_random_histories_match_sequential_model(spark, drawn):
     commands = []
