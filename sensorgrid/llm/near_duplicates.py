@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.dart_minhash import band_keys, mix, signatures
+from sensorgrid.llm.marks import with_marks
 from sensorgrid.llm.words import repeat_ranges, shards, split_words, text_bytes
 from sensorgrid.operators.components import connected_components
 from sensorgrid.sources.workspace import cut_lineage
@@ -166,9 +167,10 @@ def _verified(edges: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
                 close = pa.array(shared >= similarity * every - 1e-9)
                 yield pa.RecordBatch.from_arrays([shard.column(c).filter(close) for c in ("a", "b")], ["a", "b"])
 
-    sides = [docs.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b")]
     needed = edges.select("a").union(edges.select("b")).distinct().withColumnRenamed("a", "id")
-    texts = cut_lineage(docs.join(needed, "id", "left_semi").dropDuplicates(["id"]), "doubtful-texts")
+    needed = cut_lineage(needed, "doubtful-ids")
+    likely = with_marks(docs, F.xxhash64("id"), needed.select(F.xxhash64("id")), "likely").where("likely").drop("likely")
+    texts = cut_lineage(likely.join(needed, "id", "left_semi").dropDuplicates(["id"]), "doubtful-texts")
     sides = [texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b")]
     return edges.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
