@@ -37,6 +37,8 @@ FILE_BYTES = 256 << 20
 READ_BYTES = 4 << 20
 FRAME_BYTES = 16
 MOST_PIECES = 300_000
+#: Texts given to the tokenizer at once; what it returns takes about a kilobyte a word until it is reduced to ids.
+ENCODED_AT_ONCE = 8192
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z")) & (_BYTES < 128)
@@ -102,9 +104,12 @@ class TextEncoder:
         self.known, self.flat, self.sizes = pa.array([], pa.large_string()), np.array([END_ID], np.uint32), np.array([1])
 
     def _encode(self, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.uint32))
+        sizes, ids = [self.sizes], [self.flat]
+        for start in range(0, len(texts), ENCODED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[start : start + ENCODED_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.sizes, self.flat = np.concatenate(sizes), np.concatenate(ids)
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Numbers of the pieces; those met before aren't encoded again."""
