@@ -24,6 +24,7 @@ from sensorgrid.operators import data_requests, delivery, readings, registry, ro
 from sensorgrid.sources import kafka, registry_store
 from sensorgrid.sources.tables import (
     BROKER_MESSAGE,
+    COMMAND_LANDING,
     DATA_REQUEST,
     KAFKA_RECORD,
     SENSOR,
@@ -142,11 +143,17 @@ def registry_list_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.list_live(registry_of(spark, tables_dir))
 
 
+def written_records(records: DataFrame, out: str, fields: str) -> DataFrame:
+    """Write the ``json`` column as JSON lines and give the lines back, led by some of their ``fields``."""
+    records.select("json").write.text(out)
+    lines = records.sparkSession.read.text(out).withColumnRenamed("value", "json")
+    return lines.select(F.from_json("json", fields).alias("record"), "json").select("record.*", "json")
+
+
 def registry_json_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The list endpoint's response, written as JSON lines and returned."""
     out = fresh_dir(spark, "registry_json_list")
-    registry.to_json_list(registry_of(spark, tables_dir)).write.json(out)
-    return spark.read.schema("sensor_id bigint, json string").json(out)
+    return written_records(registry.to_json_list(registry_of(spark, tables_dir)), out, "sensorId bigint").toDF("sensor_id", "json")
 
 
 def registry_read_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,10 +170,10 @@ def registry_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def command_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate commands; rejected ones go to a quarantine table, all statuses are returned."""
+    """Validate commands: accepted and rejected ones go to a table each, all statuses are returned."""
     checked = registry.validate_commands(commands_of(spark, tables_dir))
-    quarantine = fresh_dir(spark, "command_quarantine")
-    checked.filter(F.col("status") != registry.OK).write.parquet(quarantine)
+    checked.filter(F.col("status") != registry.OK).write.parquet(fresh_dir(spark, "command_quarantine"))
+    checked.filter(F.col("status") == registry.OK).drop("status").write.parquet(fresh_dir(spark, "accepted_commands"))
     return checked.select("seq", "op", "status")
 
 
@@ -392,8 +399,7 @@ def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Push records as JSON lines, written and returned."""
     out = fresh_dir(spark, "json_feed")
-    delivery.json_feed(deliveries_of(spark, tables_dir)).write.json(out)
-    return spark.read.schema("topic_filter string, seq bigint, json string").json(out)
+    return written_records(delivery.json_feed(deliveries_of(spark, tables_dir)), out, "topic_filter string, seq bigint")
 
 
 def interval_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -604,7 +610,8 @@ def data_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows answering each valid data request; the same rows are also written as JSON records."""
+    """Rows answering each valid data request, also written as JSON records beside a status for every request."""
+    data_request_status(spark, tables_dir).write.parquet(fresh_dir(spark, "data_answers_status"))
     answers = cut_lineage(
         data_requests.answer(
             read_table(spark, tables_dir, DATA_REQUEST),
@@ -613,10 +620,31 @@ def query_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
         "data_answers",
     )
-    data_requests.answer_json(answers).write.json(fresh_dir(spark, "data_answers_json"))
+    data_requests.answer_json(answers).select("json").write.text(fresh_dir(spark, "data_answers_json"))
     return answers
 
 
+# ---------------------------------------------------------------- command arrivals
+
+
+def command_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry commands that arrived more than once: the copies, and the seconds from first to last."""
+    micros = F.unix_micros("landed_ts")
+    arrivals = read_table(spark, tables_dir, COMMAND_LANDING).groupBy("seq")
+    found = arrivals.agg(F.count("*").alias("copies"), ((F.max(micros) - F.min(micros)) / 1e6).alias("span_s"))
+    return found.where("copies > 1")
+
+
+def client_command_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: arrivals, distinct commands and rejected ones, to find faulty or abusive clients."""
+    sent = read_table(spark, tables_dir, COMMAND_LANDING).groupBy("client_id", "seq").agg(F.count("*").alias("landings"))
+    rejected = registry_command_status(spark, tables_dir).where(F.col("status") != registry.OK).select("seq").distinct()
+    marked = sent.join(rejected.withColumn("rejected", F.lit(1)), "seq", "left")
+    return marked.groupBy("client_id").agg(
+        F.sum("landings").alias("landings"), F.count("*").alias("commands"), F.count("rejected").alias("rejected")
+    )
+
+
 # ---------------------------------------------------------------- usage reports
 
 

@@ -16,6 +16,7 @@ STREAM_REQUEST = "stream_request"
 BROKER_MESSAGE = "broker_message"
 KAFKA_RECORD = "kafka_record"
 DATA_REQUEST = "data_request"
+COMMAND_LANDING = "command_landing"
 
 # Registry rows exactly as the relational store exports them.
 SENSOR_SCHEMA = T.StructType(
@@ -61,6 +62,15 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+LANDING_SCHEMA = T.StructType(
+    [
+        T.StructField("landing_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("landed_ts", T.TimestampType()),
+        T.StructField("client_id", T.StringType()),
+    ]
+)
+
 # Spark's Kafka source record layout.
 KAFKA_SCHEMA = T.StructType(
     [
@@ -89,6 +99,7 @@ SCHEMAS = {
     BROKER_MESSAGE: MESSAGE_SCHEMA,
     KAFKA_RECORD: KAFKA_SCHEMA,
     DATA_REQUEST: DATA_REQUEST_SCHEMA,
+    COMMAND_LANDING: LANDING_SCHEMA,
 }
 
 
