@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.llm.decontamination import benchmark_phrases, find_contamination, is_contaminated
 from sensorgrid.llm.exact_duplicates import exact_duplicates, normalised
+from sensorgrid.llm.jaccard_join import similar_components
 from sensorgrid.llm.language import identify_languages, language_profiles
 from sensorgrid.llm.mixing import mix_sources
 from sensorgrid.llm.near_duplicates import near_duplicates
@@ -134,3 +135,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return judge_urls(table(spark, tables, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def similar_document_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The component of each document under exact links between similar texts."""
+    return similar_components(table(spark, tables, "documents"))

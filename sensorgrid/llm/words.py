@@ -22,6 +22,9 @@ _IN_WORD[ord("0") : ord("9") + 1] = True
 _IN_WORD[ord("A") : ord("Z") + 1] = True
 _IN_WORD[ord("a") : ord("z") + 1] = True
 _IN_WORD[128:] = True
+#: For words that are anything between white space.
+NOT_SPACE = np.ones(256, dtype=bool)
+NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,10 +42,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of a text column in order, and the offsets of its rows in them."""
+def split_words(column: pa.Array, in_word: np.ndarray = _IN_WORD) -> tuple[pa.Array, np.ndarray]:
+    """All words of a text column in order, and the offsets of its rows in them.
+
+    ``in_word`` tells for each byte value whether it belongs to a word.
+    """
     data, offsets = text_bytes(column)
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
