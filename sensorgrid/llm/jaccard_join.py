@@ -38,6 +38,8 @@ COUNTERS, BLOCKS = 1 << 21, 64
 #: What a task joins at once.
 PART_ROWS, PART_SHINGLES = 1000, 1 << 20
 PIVOTS = 8
+#: Up to so many texts with a common shingle are held against each other by size alone, before their sets are fetched.
+FEW = 12
 
 
 def shingle_hashes(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -137,23 +139,33 @@ def _first_of_runs(similarity: float):
     """(region, id) for rows sorted by (key, id) that share a key; the region is named by the key's first id.
 
     At the first shingle that two linked sets share, as many of both must be left as
-    the link needs.  Where that can't be, the rows are no pair.
+    the link needs.  Rows of a key that no other row can be linked to for this reason
+    are left out, if the key has few rows.
     """
     least = similarity / (1 + similarity) - 1e-12
 
+    def hopeful(starts: np.ndarray, size: np.ndarray, left: np.ndarray) -> np.ndarray:
+        run = np.cumsum(starts)
+        length = np.bincount(run)[run]
+        keep = (length > FEW) | (run == run[0]) | (run == run[-1])  # those at the edges may go on
+        for step in range(1, FEW):
+            one = np.flatnonzero((run[step:] == run[:-step]) & (length[step:] <= FEW))
+            two = one + step
+            one = one[np.minimum(left[one], left[two]) >= least * (size[one] + size[two])]
+            keep[one] = keep[one + step] = True
+        return keep
+
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, pivot = None, 0
         for batch in batches:
             key, ids, size, left = (batch.column(c).to_numpy() for c in ("key", "id", "n", "left"))
             if not len(key):
                 continue
-            starts = np.append(key[0] != last_key, key[1:] != key[:-1])
-            pairs = np.flatnonzero(starts[1:-2] & ~starts[2:-1] & starts[3:]) + 1 if len(key) > 3 else np.zeros(0, np.int64)
-            far = pairs[np.minimum(left[pairs], left[pairs + 1]) < least * (size[pairs] + size[pairs + 1])]
-            first = np.maximum.accumulate(np.where(starts, np.arange(len(key)), -1))
+            keep = hopeful(np.append(True, key[1:] != key[:-1]), size, left)
+            key, ids = key[keep], ids[keep]
+            first = np.maximum.accumulate(np.where(np.append(key[0] != last_key, key[1:] != key[:-1]), np.arange(len(key)), -1))
             pivots = np.where(first >= 0, ids[first], pivot)
             last_key, pivot = key[-1], pivots[-1]
-            pivots[far + 1] = ids[far + 1]
             found = np.column_stack([pivots, ids])[pivots != ids]
             found = np.unique(found, axis=0) if len(found) else found
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["region", "id"])
