@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.dart_minhash import mix
@@ -38,7 +38,7 @@ COUNTERS, BLOCKS = 1 << 21, 64
 #: What a task joins at once.
 PART_ROWS, PART_SHINGLES = 1000, 1 << 20
 PIVOTS = 8
-#: Up to so many texts with a common shingle are held against each other by size alone, before their sets are fetched.
+#: Up to so many texts with a common shingle are counted as pairs, so that chance meetings can be told before sets are fetched.
 FEW = 12
 
 
@@ -135,42 +135,43 @@ def _whole_sets(ranks: Callable[[], np.ndarray]):
     return give
 
 
-def _first_of_runs(similarity: float):
-    """(region, id) for rows sorted by (key, id) that share a key; the region is named by the key's first id.
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Who meets whom among rows sorted by (key, id) that share a key.
 
-    At the first shingle that two linked sets share, as many of both must be left as
-    the link needs.  Rows of a key that no other row can be linked to for this reason
-    are left out, if the key has few rows.
+    A key of few rows gives its pairs (region, id) with the number of such keys and
+    the most shingles that are left to both from one on.  Any other gives (region, id)
+    without these, where the region is named by the key's first id.
     """
-    least = similarity / (1 + similarity) - 1e-12
-
-    def hopeful(starts: np.ndarray, size: np.ndarray, left: np.ndarray) -> np.ndarray:
-        run = np.cumsum(starts)
-        length = np.bincount(run)[run]
-        keep = (length > FEW) | (run == run[0]) | (run == run[-1])  # those at the edges may go on
-        for step in range(1, FEW):
-            one = np.flatnonzero((run[step:] == run[:-step]) & (length[step:] <= FEW))
-            two = one + step
-            one = one[np.minimum(left[one], left[two]) >= least * (size[one] + size[two])]
-            keep[one] = keep[one + step] = True
-        return keep
-
-    def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, pivot = None, 0
-        for batch in batches:
-            key, ids, size, left = (batch.column(c).to_numpy() for c in ("key", "id", "n", "left"))
-            if not len(key):
-                continue
-            keep = hopeful(np.append(True, key[1:] != key[:-1]), size, left)
-            key, ids = key[keep], ids[keep]
-            first = np.maximum.accumulate(np.where(np.append(key[0] != last_key, key[1:] != key[:-1]), np.arange(len(key)), -1))
-            pivots = np.where(first >= 0, ids[first], pivot)
-            last_key, pivot = key[-1], pivots[-1]
-            found = np.column_stack([pivots, ids])[pivots != ids]
-            found = np.unique(found, axis=0) if len(found) else found
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["region", "id"])
-
-    return give
+    last_key, pivot = None, 0
+    for batch in batches:
+        key, ids, size, left = (batch.column(c).to_numpy() for c in ("key", "id", "n", "left"))
+        if not len(key):
+            continue
+        run = np.cumsum(np.append(True, key[1:] != key[:-1]))
+        few = (np.bincount(run)[run] <= FEW) & (run != run[0]) & (run != run[-1])  # those at the edges may go on
+        ones = [np.flatnonzero((run[step:] == run[:-step]) & few[step:]) for step in range(1, min(FEW, len(key)))]
+        one = np.concatenate([*ones, np.zeros(0, np.int64)])
+        two = one + np.repeat(np.arange(1, len(ones) + 1), [len(o) for o in ones])
+        pairs = pd.DataFrame({"region": ids[one], "id": ids[two], "n_region": size[one], "n": size[two], "shared": 1, "left": np.minimum(left[one], left[two])})
+        pairs = pairs.groupby(["region", "id", "n_region", "n"], as_index=False).agg({"shared": "sum", "left": "max"})
+
+        key, ids = key[~few], ids[~few]
+        first = np.maximum.accumulate(np.where(np.append(key[0] != last_key, key[1:] != key[:-1]), np.arange(len(key)), -1))
+        pivots = np.where(first >= 0, ids[first], pivot)
+        last_key, pivot = key[-1], pivots[-1]
+        found = pd.DataFrame({"region": pivots, "id": ids})[pivots != ids].drop_duplicates()
+        yield pa.RecordBatch.from_pandas(pd.concat([pairs, found]).astype({c: "Int64" for c in pairs}), pa.schema([(c, pa.int64()) for c in pairs]), False)
+
+
+def _possible(similarity: float) -> Column:
+    """Whether a pair that only meets at keys of few rows shares enough of them for a link.
+
+    A link needs a number of common shingles.  From the first one on, as many must be
+    left to both; and those that aren't among the first shingles of one set are too few.
+    """
+    needed = F.ceil(F.lit(similarity / (1 + similarity)) * (F.col("n_region") + F.col("n")) - 1e-9)
+    later = F.ceil(F.lit(similarity) * F.greatest("n_region", "n") - 1e-9) - 1
+    return F.col("shared").isNull() | ((F.col("left") >= needed) & (F.col("shared") >= needed - later))
 
 
 class Region:
@@ -348,7 +349,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     alone = described.select("id", "n_shingles", "keys").join(nodes.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     keyed = alone.select("id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("keys").alias("place", "key"))
     keyed = keyed.select("key", "id", "n", (F.col("n") - F.col("place")).alias("left")).repartition("key").sortWithinPartitions("key", "id")
-    seen = cut_lineage(keyed.mapInArrow(_first_of_runs(similarity), "region long, id long").distinct(), "regions")
+    met = keyed.mapInArrow(_meet, "region long, id long, n_region long, n long, shared long, left long")
+    met = met.groupBy("region", "id", "n_region", "n").agg(F.sum("shared").alias("shared"), F.max("left").alias("left"))
+    seen = cut_lineage(met.where(_possible(similarity)).select("region", "id").distinct(), "regions")
     seen = seen.unionByName(seen.select("region", F.col("region").alias("id")).distinct())
 
     needed = cut_lineage(seen.select("id").distinct(), "region-ids")
