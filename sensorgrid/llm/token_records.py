@@ -16,6 +16,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -48,11 +49,11 @@ _PUNCTUATION = _VISIBLE & ~_LETTER & ~((_BYTES >= ord("0")) & (_BYTES <= ord("9"
 _SOLID = _VISIBLE | ((_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
 
 
-def split_pieces(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_pieces(column: pa.Array, whole: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
     """Texts cut where a byte-level tokenizer always cuts too, and the offsets of rows in the pieces.
 
     That is before a space that leads a word, between an ASCII letter and a
-    punctuation mark, and on both sides of a single line break.
+    punctuation mark, and on both sides of a single line break.  Rows in ``whole`` stay whole.
     """
     data, offsets = text_bytes(column)
     data = np.ascontiguousarray(data)
@@ -63,6 +64,8 @@ def split_pieces(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     breaks = np.flatnonzero(data[1:-1] == 10) + 1
     breaks = breaks[_VISIBLE[data[breaks - 1]] & _SOLID[data[breaks + 1]]]
     cut[breaks] = cut[breaks + 1] = True
+    for row in whole if whole is not None else ():
+        cut[offsets[row] : offsets[row + 1]] = False
     cut[offsets] = True
     cut[-1] = False
     starts = np.flatnonzero(cut)
@@ -71,11 +74,11 @@ def split_pieces(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class TextEncoder:
-    """Whole texts to ids.  Special tokens' names in a text are ordinary text."""
+    """Whole texts to ids, as the tokenizer gives them: the name of a special token in a text is that token."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         splitter = self.tokenizer.pre_tokenizer
         by_word = splitter is not None and "ByteLevel(add_prefix_space=False" in repr(splitter) and "use_regex=True" in repr(splitter)
         self._forget()
@@ -87,7 +90,10 @@ class TextEncoder:
         Where the tokenizer cuts words apart, pieces that come again aren't encoded again.
         """
         if self.by_piece:
-            pieces, at = split_pieces(column)
+            named = np.zeros(len(column), bool)
+            for name in self.names:
+                named |= pc.match_substring(column, name).fill_null(False).to_numpy(zero_copy_only=False)
+            pieces, at = split_pieces(column, np.flatnonzero(named))
             coded = pieces.dictionary_encode()
             codes = self._learn(coded.dictionary)[coded.indices.to_numpy()]
         else:
@@ -121,6 +127,12 @@ class TextEncoder:
         return pc.index_in(pieces, value_set=self.known).to_numpy().astype(np.int64) + 1
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps the pieces that earlier tasks have met."""
+    return TextEncoder(definition)
+
+
 def frame(ids: np.ndarray, offsets: np.ndarray, width: int) -> tuple[bytes, np.ndarray]:
     """Frames of all sequences as one byte string, and the offsets of the frames in it."""
     sizes = np.diff(offsets) * width + 1
@@ -139,21 +151,23 @@ def frame(ids: np.ndarray, offsets: np.ndarray, width: int) -> tuple[bytes, np.n
 
 def unframe(data: bytes) -> tuple[list[np.ndarray], list[int]]:
     """The id sequences and frame lengths of whole frames; an error names a damaged one."""
-    view, at, found, sizes = np.frombuffer(data, np.uint8), 0, [], []
-    while at < len(view):
-        size = int.from_bytes(data[at : at + 8], "little")
-        if masked_crc32c(view, np.array([at, at + 8]))[0] != int.from_bytes(data[at + 8 : at + 12], "little") or at + size + FRAME_BYTES > len(view):
-            raise ValueError(f"damaged record length at byte {at}")
-        found.append((at + 12, at + 12 + size))
-        sizes.append(size + FRAME_BYTES)
-        at += size + FRAME_BYTES
-    starts, ends = (np.array(x, np.int64) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+    view, at, heads = np.frombuffer(data, np.uint8), 0, []
+    while at + FRAME_BYTES <= len(view):
+        heads.append(at)
+        at += int.from_bytes(data[at : at + 8], "little") + FRAME_BYTES
+    heads = np.array(heads, np.int64)
+    lengths = view[(heads[:, None] + np.arange(12)).ravel()].reshape(-1, 12)
+    sums = masked_crc32c(np.ascontiguousarray(lengths[:, :8]).ravel(), np.arange(len(heads) + 1) * 8)
+    wrong = np.flatnonzero(sums != np.ascontiguousarray(lengths[:, 8:]).view("<u4").ravel())
+    if len(wrong) or at != len(view):
+        raise ValueError(f"damaged record length at byte {heads[wrong[0]] if len(wrong) else heads[-1] if len(heads) else 0}")
+    starts, ends = heads + 12, np.append(heads[1:], at)[: len(heads)] - 4
     payload = view[repeat_ranges(starts, ends - starts)]
-    stored = view[(ends[:, None] + np.arange(4)).ravel()].view("<u4") if found else np.zeros(0, np.uint32)
+    stored = view[(ends[:, None] + np.arange(4)).ravel()].view("<u4")
     wrong = np.flatnonzero(masked_crc32c(payload, np.append(0, np.cumsum(ends - starts))) != stored)
     if len(wrong):
         raise ValueError(f"damaged record at byte {starts[wrong[0]] - 12}")
-    return [np.frombuffer(data, f"<u{view[a]}", (b - a - 1) // int(view[a]), a + 1) for a, b in found], sizes
+    return [np.frombuffer(data, f"<u{view[a]}", (b - a - 1) // int(view[a]), a + 1) for a, b in zip(starts.tolist(), ends.tolist())], (ends - starts + FRAME_BYTES).tolist()
 
 
 def _store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -178,7 +192,7 @@ def write_token_records(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = TextEncoder(definition.value)
+        encoder = worker_encoder(definition.value)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         store, root = _store(folder)
         part, number, within, stream = TaskContext.get().partitionId(), 0, 0, None

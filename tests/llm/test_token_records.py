@@ -18,7 +18,6 @@ from sensorgrid.sources.workspace import fresh_dir
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WHOLE = Tokenizer.from_file(FILE)
-WHOLE.encode_special_tokens = True
 PIECES = TextEncoder(open(FILE, encoding="utf-8").read())
 
 
@@ -55,6 +54,13 @@ def test_pieces_give_the_tokens_of_the_whole_text(texts):
         assert ids[first:last].tolist() == WHOLE.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_special_names_are_tokens():
+    text = "a<|endoftext|>b and <|endoftext|>"
+    ids, _ = PIECES.encode(pa.array(["plain", text, None]))
+    assert ids.tolist() == [*WHOLE.encode("plain").ids, 0, *WHOLE.encode(text, add_special_tokens=False).ids, 0, 0]
+    assert (ids == WHOLE.token_to_id("<|endoftext|>")).sum() == 2
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_frames(width):
     ids, at = np.arange(10, dtype=np.uint32), np.array([0, 3, 3, 10])
