@@ -329,6 +329,24 @@ def _cut_large(members: DataFrame, sets: DataFrame, similarity: float) -> tuple[
     return done, links
 
 
+def join_regions(seen: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect whatever is connected among the members of each region.
+
+    ``seen`` has (region, id) and ``sets`` (id, n, shingles): n distinct 64-bit numbers.
+    """
+    members = cut_lineage(_with_parts(seen.withColumn("cell", F.lit(0).cast("long")).join(sets.select("id", "n"), "id")), "region-members")
+    cells, links = _cut_large(members.where("parts > 1"), sets, similarity)
+    cells = members.where("parts = 1").select("region", "cell", "id").unionByName(cells)
+    rows = cells.join(sets.select("id", "shingles"), "id").repartition("region", "cell").sortWithinPartitions("region", "cell", "id")
+    return links.unionByName(rows.mapInArrow(_join_regions(similarity), "a long, b long"))
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row (id, text) for each of ``ids``; texts that are surely none of them aren't moved."""
+    likely = with_marks(texts, F.xxhash64("id"), ids.select(F.xxhash64("id")), "likely").where("likely").drop("likely")
+    return likely.join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(id, n_shingles, component_id) of every document; a component is named by its least id.
 
@@ -355,14 +373,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     seen = seen.unionByName(seen.select("region", F.col("region").alias("id")).distinct())
 
     needed = cut_lineage(seen.select("id").distinct(), "region-ids")
-    likely = with_marks(texts, F.xxhash64("id"), needed.select(F.xxhash64("id")), "likely").where("likely").drop("likely")
-    sets = likely.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_whole_sets(ranks), "id long, n long, shingles binary")
-    sets = cut_lineage(sets, "whole-sets")
-
-    members = cut_lineage(_with_parts(seen.withColumn("cell", F.lit(0).cast("long")).join(sets.select("id", "n"), "id")), "region-members")
-    cells, links = _cut_large(members.where("parts > 1"), sets, similarity)
-    cells = members.where("parts = 1").select("region", "cell", "id").unionByName(cells)
-    rows = cells.join(sets.select("id", "shingles"), "id").repartition("region", "cell").sortWithinPartitions("region", "cell", "id")
-    links = links.unionByName(rows.mapInArrow(_join_regions(similarity), "a long, b long"))
+    sets = cut_lineage(texts_of(texts, needed).mapInArrow(_whole_sets(ranks), "id long, n long, shingles binary"), "whole-sets")
+    links = join_regions(seen, sets, similarity)
     named = nodes.join(connected_components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return described.select("id", *same).join(named, same, "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -3,14 +3,13 @@
 1. Every text gets a DartMinHash signature; texts with the same words form one
    node from here on, however many there are.
 2. Bands of the signature are bucket keys.  In a bucket the signatures are
-   compared in memory, and only the edges of spanning trees over the most similar
-   pairs leave it, so a bucket of n texts gives about 2n edges and not n * n.
-   Whatever is connected above the threshold in the bucket is so in its tree.
-3. Edges whose estimate is beyond doubt count at once.  Others are checked on the
-   whole texts, unless their ends are already in one class.
-
-Buckets too large for a task are dealt out in parts.  What different parts hold of
-one bucket meets again in the next passes, by class, until no pass finds a link.
+   compared in memory, and only a spanning tree over the most similar pairs leaves
+   it, so a bucket of n texts gives n edges at most and not n * n.  Whatever may be
+   connected in the bucket is so in its tree.  A bucket too large for a task ties
+   its texts to the first one instead.
+3. Edges whose estimate is beyond doubt count at once.  Where they leave a group of
+   likely duplicates in several pieces, the whole texts of the group are compared,
+   as far as it takes to know what is connected.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.dart_minhash import band_keys, mix, signatures
-from sensorgrid.llm.marks import with_marks
+from sensorgrid.llm.jaccard_join import join_regions, texts_of
 from sensorgrid.llm.words import repeat_ranges, shards, split_words, text_bytes
 from sensorgrid.operators.components import connected_components
 from sensorgrid.sources.workspace import cut_lineage
@@ -94,28 +93,24 @@ def agreement(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
     return ((sketches == one).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
 
 
-def spanning_edges(sketches: np.ndarray, least: float, trees: int = 2) -> list[tuple[int, int, float]]:
-    """Edges of spanning forests over the most similar pairs; each tree avoids the edges of those before."""
-    n, edges, used = len(sketches), [], [set() for _ in range(len(sketches))]
-    for _ in range(trees if n > 2 else 1):
-        nearest, partner, open_ = np.full(n, -1.0), np.zeros(n, int), np.ones(n, bool)
-        at = 0
-        for _ in range(n - 1):
-            open_[at] = False
-            alike = agreement(sketches, sketches[at])
-            alike[list(used[at])] = -1
-            better = open_ & (alike > nearest)
-            nearest[better], partner[better] = alike[better], at
-            at = int(np.where(open_, nearest, -2).argmax())
-            if nearest[at] >= least:
-                edges.append((int(partner[at]), at, float(nearest[at])))
-                used[at].add(int(partner[at]))
-                used[int(partner[at])].add(at)
+def spanning_edges(sketches: np.ndarray, least: float) -> list[tuple[int, int, float]]:
+    """Edges of a spanning forest over the most similar pairs."""
+    n, edges = len(sketches), []
+    nearest, partner, open_ = np.full(n, -1.0), np.zeros(n, int), np.ones(n, bool)
+    at = 0
+    for _ in range(n - 1):
+        open_[at] = False
+        alike = agreement(sketches, sketches[at])
+        better = open_ & (alike > nearest)
+        nearest[better], partner[better] = alike[better], at
+        at = int(np.where(open_, nearest, -2).argmax())
+        if nearest[at] >= least:
+            edges.append((int(partner[at]), at, float(nearest[at])))
     return edges
 
 
 def _compare(least: float):
-    """Edges (a, b, likeness) within runs of equal (key, part), which may go on in the next batch."""
+    """Edges (a, b, likeness) within runs of equal keys, which may go on in the next batch."""
 
     def edges_of(ids: np.ndarray, sketches: np.ndarray, cuts: np.ndarray) -> list[tuple[int, int, float]]:
         found, sizes = [], np.diff(cuts)
@@ -142,8 +137,8 @@ def _compare(least: float):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
-            key, part = table.column("key").to_numpy(), table.column("part").to_numpy()
-            cuts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (part[1:] != part[:-1]))) if len(key) else np.zeros(1, int)
+            key = table.column("key").to_numpy()
+            cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(1, int)
             if cuts[-1] > 0:
                 yield give(table.slice(0, cuts[-1]), cuts)
             held = table.slice(cuts[-1]).combine_chunks()
@@ -153,26 +148,14 @@ def _compare(least: float):
     return compare
 
 
-def _verified(edges: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The edges (a, b) whose whole texts are similar enough."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in shards(batch, "text_a"):
-                (rows, found, _, _), (others, theirs, _, _) = (shingles(shard.column(c)) for c in ("text_a", "text_b"))
-                both = np.lexsort((np.append(found, theirs), np.append(rows, others)))
-                row, value = np.append(rows, others)[both], np.append(found, theirs)[both]
-                shared = np.bincount(row[1:][(row[1:] == row[:-1]) & (value[1:] == value[:-1])], minlength=shard.num_rows)
-                every = np.bincount(row, minlength=shard.num_rows) - shared
-                close = pa.array(shared >= similarity * every - 1e-9)
-                yield pa.RecordBatch.from_arrays([shard.column(c).filter(close) for c in ("a", "b")], ["a", "b"])
-
-    needed = edges.select("a").union(edges.select("b")).distinct().withColumnRenamed("a", "id")
-    needed = cut_lineage(needed, "doubtful-ids")
-    likely = with_marks(docs, F.xxhash64("id"), needed.select(F.xxhash64("id")), "likely").where("likely").drop("likely")
-    texts = cut_lineage(likely.join(needed, "id", "left_semi").dropDuplicates(["id"]), "doubtful-texts")
-    sides = [texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b")]
-    return edges.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard in shards(batch, "text"):
+            rows, found, _, _ = shingles(shard.column("text"))
+            sizes = np.bincount(rows, minlength=shard.num_rows)
+            at = np.append(0, np.cumsum(sizes)).astype(np.int64) * 8
+            sets = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(found))])
+            yield pa.RecordBatch.from_arrays([shard.column("id"), pa.array(sizes), sets.cast(pa.binary())], ["id", "n", "shingles"])
 
 
 def near_duplicates(
@@ -192,39 +175,21 @@ def near_duplicates(
     alone = signed.join(nodes.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
     keyed = alone.select("id", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
     members = cut_lineage(keyed.join(shared, "key"), "bucket-members")
     # An estimate this far from the threshold is wrong less than once in a million times.
     doubt = 5 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
-    sketches = alone.select("id", "sketch")
-
-    def links(rows: DataFrame, salt: int) -> DataFrame:
-        """Checked links among bucket members, dealt out in parts of bounded size."""
-        part = F.pmod(F.xxhash64("id", F.lit(salt)), F.ceil(F.col("n") / part_rows)).alias("part")
-        dealt = rows.select("key", part, "id").join(sketches, "id").repartition("key", "part").sortWithinPartitions("key", "part", "id")
-        edges = dealt.mapInArrow(_compare(similarity - doubt), "a long, b long, likeness double")
-        edges = cut_lineage(edges.groupBy("a", "b").agg(F.max("likeness").alias("likeness")), "likely-edges")
-        sure = edges.where(F.col("likeness") >= similarity + doubt).select("a", "b")
-        classes = connected_components(sure)
-        ends = [classes.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in ("a", "b")]
-        open_ = edges.where(F.col("likeness") < similarity + doubt).join(ends[0], "a", "left").join(ends[1], "b", "left")
-        open_ = open_.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
-        checked = _verified(cut_lineage(open_, "doubtful-edges"), texts, similarity)
-        return cut_lineage(sure.unionByName(checked), "links")
-
-    found = links(members, 0)
-    classes = connected_components(found)
-    split, salt = members.where(F.col("n") > part_rows), 1
-    while not split.isEmpty():
-        # Parts of a large bucket have not met: deal anew those buckets that still hold several classes.
-        named = split.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        split = cut_lineage(named.join(mixed, "key", "left_semi").select("id", "key", "n"), "split-buckets")
-        more = links(split, salt)
-        together = connected_components(found.unionByName(more))
-        before, after = (c.select("component").distinct().count() - c.count() for c in (classes, together))
-        found, classes, salt = found.unionByName(more), together, salt + 1
-        if before == after:
-            break
+    small = members.where(F.col("n") <= part_rows).select("key", "id").join(alone.select("id", "sketch"), "id")
+    edges = small.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_compare(similarity - doubt), "a long, b long, likeness double")
+    tied = members.where((F.col("n") > part_rows) & (F.col("first") != F.col("id"))).select(F.col("first").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("likeness"))
+    edges = cut_lineage(edges.unionByName(tied).groupBy("a", "b").agg(F.max("likeness").alias("likeness")), "likely-edges")
+    sure = edges.where(F.col("likeness") >= similarity + doubt).select("a", "b")
+
+    groups = connected_components(edges.select("a", "b")).withColumnRenamed("component", "region")
+    pieces = groups.join(connected_components(sure), "node", "left").withColumn("piece", F.coalesce("component", "node"))
+    split = pieces.groupBy("region").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where("low < high")
+    open_ = cut_lineage(groups.join(split, "region", "left_semi").select("region", F.col("node").alias("id")), "open-groups")
+    sets = cut_lineage(texts_of(texts, open_.select("id")).mapInArrow(_whole_sets, "id long, n long, shingles binary"), "whole-sets")
+    classes = connected_components(sure.unionByName(join_regions(open_, sets, similarity)))
     named = nodes.join(classes, "node", "left").select("digest", "n_shingles", F.coalesce("component", "node").alias("class_id"))
     return signed.select("id", "digest", "n_shingles").join(named, ["digest", "n_shingles"]).select(F.col("id").alias(id_col), "class_id")

@@ -73,5 +73,24 @@ def test_equals_all_pairs(spark, part_rows):
     assert sorted(tuple(r) for r in near_duplicates(docs, part_rows=part_rows).collect()) == classes_by_hand(rows)
 
 
+@pytest.mark.parametrize("part_rows", [2000, 10])
+def test_few_links_around_the_limit_are_lost(spark, part_rows):
+    """Made-up texts of which many pairs lie just below and just above the limit."""
+    rng = random.Random(4)
+    texts = []
+    for _ in range(3):
+        base = [f"w{rng.randrange(5000)}" for _ in range(600)]
+        for _ in range(80):
+            words = list(base)
+            for place in rng.sample(range(600), 8):
+                words[place] = f"new{rng.randrange(10**9)}"
+            texts.append(" ".join(words))
+    sets = [shingle_set(t) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if similarity(sets[i], sets[j]) >= 0.8]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), part_rows=part_rows)
+    named = {r.doc_id: r.class_id for r in found.collect()}
+    assert len(links) > 50 and sum(named[i] != named[j] for i, j in links) <= len(links) // 80
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
