@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import MICROS_PER_DAY, bucket_number
+from sensorgrid.sources.workspace import cut_lineage
 
 _BUCKET = "_bucket"
 
@@ -34,6 +35,34 @@ def number_bucket(col: str, width: int) -> Column:
     return F.floor(F.col(col) / width)
 
 
+def equal_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "range") -> DataFrame:
+    """``df``, stored, with ``out``: numbers of ranges with about equally many rows, rising in the key's order.
+
+    As a bucket for the helpers here they split a key wherever its rows are dense,
+    where buckets of time would put one busy day into one task.
+    """
+    return cut_lineage(df.repartitionByRange(*keys, *order).withColumn(out, F.spark_partition_id()), "ranges")
+
+
+def nearest_known(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str, ahead: bool = False
+) -> DataFrame:
+    """Add ``out``: the last ``value`` that isn't null up to this row of the key, or the first from it on if ``ahead``."""
+    keys = list(keys)
+    ordered = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(_BUCKET)
+    if ahead:
+        near, beyond, pick = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing), across.rowsBetween(1, Window.unboundedFollowing), F.first
+    else:
+        near, beyond, pick = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow), across.rowsBetween(Window.unboundedPreceding, -1), F.last
+    staged = df.withColumn(_BUCKET, bucket).withColumn("_near", pick(value, ignorenulls=True).over(near))
+    edge = (F.lag if ahead else F.lead)(F.lit(1)).over(ordered).isNull()
+    staged = staged.withColumn("_edge", edge)
+    carry = staged.filter("_edge").select(*keys, _BUCKET, pick("_near", ignorenulls=True).over(beyond).alias("_carry"))
+    joined = staged.join(carry, [*keys, _BUCKET], "left")
+    return joined.withColumn(out, F.coalesce("_near", "_carry")).drop(_BUCKET, "_near", "_edge", "_carry")
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],

@@ -107,6 +107,12 @@ def intervals_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resume_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each queue resumes: the warm-up after every accepted subscribe request for its filter."""
+    subscribed = resolved_requests(spark, tables_dir).filter((F.col("status") == subscriptions.OK) & (F.col("action") == "subscribe"))
+    return subscribed.select(F.col("topic").alias("topic_filter"), F.timestamp_micros(F.unix_micros("ts") + int(WARMUP_S * 1_000_000)).alias("ts"))
+
+
 def deliveries_of(spark: SparkSession, tables_dir: str, intervals: DataFrame | None = None) -> DataFrame:
     """Routed valid-text messages, stored once before the ordered queue computations."""
     intervals = intervals_of(spark, tables_dir) if intervals is None else intervals
