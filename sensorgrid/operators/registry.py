@@ -81,6 +81,15 @@ def to_stored(registry: DataFrame) -> DataFrame:
     )
 
 
+def store_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Registry rows of ``after`` that ``before`` lacks (``insert``) or has otherwise (``update``), with ``change``."""
+    fields = [c for c in REGISTRY_COLUMNS if c != "sensor_id"]
+    old = before.select("sensor_id", F.struct(*fields).alias("_old"))
+    compared = after.select("sensor_id", *fields, F.struct(*fields).alias("_new")).join(old, "sensor_id", "left")
+    change = F.when(F.col("_old").isNull(), F.lit("insert")).otherwise(F.lit("update"))
+    return compared.filter(~F.col("_new").eqNullSafe(F.col("_old"))).select(change.alias("change"), *REGISTRY_COLUMNS)
+
+
 def live(registry: DataFrame) -> DataFrame:
     return registry.filter(F.col("active"))
 

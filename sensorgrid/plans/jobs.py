@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.readings import with_reading
 from sensorgrid.functions.text import utf8_status, utf8_text
 from sensorgrid.functions.time import utc_day
-from sensorgrid.operators import data_requests, delivery, readings, registry, routing, subscriptions, traffic
+from sensorgrid.operators import archive, data_requests, delivery, readings, registry, routing, subscriptions, timelines, traffic
 from sensorgrid.sources import kafka, registry_store
 from sensorgrid.sources.tables import (
     BROKER_MESSAGE,
@@ -233,6 +233,14 @@ def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(hist.schema).parquet(out)
 
 
+def registry_store_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows to insert or update in the relational store to bring it to the registry after all commands."""
+    before = registry_of(spark, tables_dir)
+    out = fresh_dir(spark, "registry_store_changes")
+    registry_store.write_changes(registry.store_changes(before, applied_log(spark, tables_dir).registry), out)
+    return spark.read.parquet(out)
+
+
 def command_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry commands per UTC day, operation and outcome."""
     statuses = applied_log(spark, tables_dir).statuses
@@ -670,3 +678,30 @@ def sensor_uptime_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.sensor_uptime(
         registry_of(spark, tables_dir), raw_messages(spark, tables_dir, "ts", "topic"), ts_lit(MONTH_FIRST_HOUR), hours
     )
+
+
+# ---------------------------------------------------------------- readings over time
+
+
+def sensor_reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with the sensors that held its topic when it was sent."""
+    base = registry_of(spark, tables_dir)
+    versions = registry.history(base, registry.apply_commands(base, commands_of(spark, tables_dir)))
+    return timelines.credit_sensors(readings.good_readings(readings_of(spark, tables_dir)), versions)
+
+
+def equipment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last known value of each of a machine's measurements, for every hour in which it sent any."""
+    return timelines.equipment_timeline(readings.good_readings(readings_of(spark, tables_dir)))
+
+
+def energy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy use per power meter and day, from irregular readings."""
+    return timelines.energy_daily(readings.good_readings(readings_of(spark, tables_dir)))
+
+
+def telemetry_archive(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Readings of the MQTT bridge and Kafka in one archive by date; give ``folder`` to add to an earlier one."""
+    folder = folder or fresh_dir(spark, "telemetry_archive")
+    archive.archive_readings(messages_of(spark, tables_dir, "ts", "topic", "payload"), read_table(spark, tables_dir, KAFKA_RECORD), folder)
+    return archive.read_archive(spark, folder)

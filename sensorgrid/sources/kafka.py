@@ -37,20 +37,17 @@ def quarantined(records: DataFrame) -> DataFrame:
     return with_topic(records).filter(F.col("_mqtt_topic").isNull()).drop("_mqtt_topic")
 
 
-def to_messages(records: DataFrame) -> DataFrame:
-    """One message per distinct ``(key, value, timestamp)``, from its lowest ``(partition, offset)``.
+def first_copies(messages: DataFrame) -> DataFrame:
+    """One row per distinct ``(topic, payload, ts)``, from its lowest ``(partition, offset)``.
 
     A grouped minimum (combined map-side) rather than a window, so a hot key
     is not sorted in one task.
     """
-    usable = with_topic(records).filter(F.col("_mqtt_topic").isNotNull())
-    first = usable.groupBy("_mqtt_topic", "value", "timestamp").agg(
-        F.min(F.struct("partition", "offset")).alias("_first")
-    )
-    return first.select(
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
-        F.col("timestamp").alias("ts"),
-        F.col("_mqtt_topic").alias("topic"),
-        F.col("value").alias("payload"),
-    )
+    first = messages.groupBy("topic", "payload", "ts").agg(F.min(F.struct("partition", "offset")).alias("_first"))
+    return first.select("_first.*", "ts", "topic", "payload")
+
+
+def to_messages(records: DataFrame) -> DataFrame:
+    """One message per distinct ``(key, value, timestamp)`` of records with a usable key."""
+    usable = with_topic(records.drop("topic")).filter(F.col("_mqtt_topic").isNotNull())
+    return first_copies(usable.select("partition", "offset", F.col("timestamp").alias("ts"), F.col("_mqtt_topic").alias("topic"), F.col("value").alias("payload")))

@@ -27,9 +27,39 @@ REGISTRY_SCHEMA = T.StructType(
         T.StructField("active", T.BooleanType()),
     ]
 )
+#: The relational store's names for the exported columns.
+STORE_COLUMNS = {
+    "id": "id",
+    "sensor_name": "sensorName",
+    "sensor_topic": "sensorTopic",
+    "sensor_type": "sensorType",
+    "sensor_eqp_id": "sensorEqpId",
+    "sensor_delete_yn": "sensorDeleteYN",
+}
 VERSIONED_SCHEMA = T.StructType(REGISTRY_SCHEMA.fields + [T.StructField("version", T.LongType())])
 
 
+def to_store_columns(registry: DataFrame) -> DataFrame:
+    """Registry rows as the relational store keeps them, under its own column names."""
+    return to_stored(registry).withColumnsRenamed(STORE_COLUMNS)
+
+
+def from_store_columns(rows: DataFrame) -> DataFrame:
+    """Registry rows from rows of the relational store."""
+    return from_stored(rows.select(*[F.col(own).alias(name) for name, own in STORE_COLUMNS.items()]))
+
+
+def write_changes(changes: DataFrame, target: str) -> None:
+    """Write changed registry rows (with ``change``) as Parquet, ready to insert or update by id."""
+    marks = changes.select(F.col("sensor_id").alias("id"), "change")
+    to_store_columns(changes).join(marks, "id").select("change", *STORE_COLUMNS.values()).write.parquet(target)
+
+
+def apply_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """The store's rows after inserting and updating ``changes`` by id."""
+    return store.join(changes.select("id"), "id", "left_anti").unionByName(changes.drop("change"))
+
+
 def load_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a registry in the stored layout with its explicit schema."""
     return from_stored(spark.read.schema(SENSOR_SCHEMA).parquet(path))
@@ -85,11 +115,11 @@ def export_stored(registry: DataFrame, target: str) -> None:
 def export_jdbc(registry: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
     """Write the stored layout to a relational table; string columns are sized as in the store."""
     (
-        to_stored(registry)
+        to_store_columns(registry)
         .write.option(
             "createTableColumnTypes",
-            "sensor_name VARCHAR(255), sensor_topic VARCHAR(255), sensor_type VARCHAR(255), "
-            "sensor_eqp_id VARCHAR(255), sensor_delete_yn VARCHAR(1)",
+            "sensorName VARCHAR(255), sensorTopic VARCHAR(255), sensorType VARCHAR(255), "
+            "sensorEqpId VARCHAR(255), sensorDeleteYN VARCHAR(1)",
         )
         .jdbc(url, table, mode="overwrite", properties=properties)
     )
@@ -114,4 +144,4 @@ def load_jdbc(
         numPartitions=partitions,
         properties=properties,
     )
-    return from_stored(stored.select(*SENSOR_SCHEMA.fieldNames()))
+    return from_store_columns(stored)

@@ -10,10 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorgrid.functions.time import utc_day
 from sensorgrid.sources import kafka
 from sensorgrid.sources.tables import MESSAGE_SCHEMA
-from sensorgrid.streaming.batches import before, ensure_table, once, read_batches, unseen, write_batch
-
-DEFAULT_LATENESS = "5 days"
-
+from sensorgrid.streaming.batches import ensure_table, once, read_batches, unseen, write_batch
 
 _STORED_MESSAGE = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("day", T.DateType())])
 
@@ -61,41 +58,20 @@ KAFKA_MESSAGE_SCHEMA = T.StructType(
 _STORED_KAFKA_MESSAGE = T.StructType(KAFKA_MESSAGE_SCHEMA.fields + [T.StructField("day", T.DateType())])
 
 
-def ingest_kafka(
-    records: DataFrame,
-    target: str,
-    quarantine: str,
-    checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Turn a stream of Kafka records into message rows, dropping producer retries.
-
-    Per micro-batch: records without a usable key go to ``quarantine``; copies
-    within the batch keep their lowest ``(partition, offset)``; copies of a
-    message already stored by an earlier batch (same topic, payload and
-    timestamp within the ``lateness`` allowance) are dropped by an anti-join
-    that reads only the day partitions of that window.  Retries always land at later offsets,
-    so the first stored copy is the lowest one.  Each batch writes its own
-    partition, so a replayed batch rewrites the same rows.
+def ingest_kafka(records: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Turn a stream of Kafka records into message rows.
+
+    Per micro-batch, records without a usable key go to ``quarantine``, and copies of
+    a message are stored once, at their lowest ``(partition, offset)``.  Copies may
+    arrive in any order and in different batches, so ``read_kafka_messages`` settles
+    which of the stored ones is the first.  Each batch writes its own partition, so a
+    replayed batch rewrites the same rows.
     """
-    spark = records.sparkSession
-    schema = _STORED_KAFKA_MESSAGE
-    ensure_table(spark, target, schema, ("day",))
+    ensure_table(records.sparkSession, target, _STORED_KAFKA_MESSAGE, ("day",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(kafka.quarantined(batch), quarantine, batch_id)
-        fresh = kafka.to_messages(batch).withColumn("day", utc_day("ts"))
-        lo = fresh.select(F.min("ts")).scalar() - F.expr(f"INTERVAL {lateness}")
-        hi = fresh.select(F.max("ts")).scalar()
-        earlier = (
-            before(spark, target, schema, batch_id)
-            .filter((F.col("day") >= utc_day(lo)) & (F.col("day") <= utc_day(hi)))
-            .filter((F.col("ts") >= lo) & (F.col("ts") <= hi))
-            .select("ts", "topic", "payload")
-        )
-        new = fresh.join(earlier, ["ts", "topic", "payload"], "left_anti")
-        write_batch(new, target, batch_id, ("day",))
+        write_batch(kafka.to_messages(batch).withColumn("day", utc_day("ts")), target, batch_id, ("day",))
 
     writer = records.writeStream.foreachBatch(once(handle)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -103,4 +79,5 @@ def ingest_kafka(
 
 
 def read_kafka_messages(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*kafka.MESSAGE_COLUMNS)
+    """One row per message, from the lowest ``(partition, offset)`` of all its copies."""
+    return kafka.first_copies(read_batches(spark, target, _STORED_KAFKA_MESSAGE))

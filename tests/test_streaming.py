@@ -171,6 +171,16 @@ def test_kafka_stream_drops_retries(spark):
     assert got == [(0, 0, "t/1"), (2, 0, "t/2")]
 
 
+def test_kafka_keeps_the_first_copy_whenever_it_is_read(spark):
+    base = folder()
+    landing = f"{base}/landing"
+    for offset in (9, 4, 7):  # made-up retries; the later offset lands first
+        land(spark, [(b"t/1", b"a", "telemetry.raw", 0, offset, at(0), 0)], KAFKA_SCHEMA, landing)
+        q = ingest.ingest_kafka(stream(spark, KAFKA_SCHEMA, landing), f"{base}/out", f"{base}/bad", f"{base}/ckpt")
+        run_until_idle([q])
+    assert as_set(ingest.read_kafka_messages(spark, f"{base}/out"), ["partition", "offset", "topic"]) == [(0, 4, "t/1")]
+
+
 def test_window_stream_equals_batch_after_watermark_passes(spark):
     base = folder()
     landing = f"{base}/landing"
