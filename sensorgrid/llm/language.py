@@ -31,7 +31,8 @@ MOST_GROUPS = 40.0
 GROUP_SHARE = 0.1
 LEAN = 5.0
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+#: What isn't closed is hidden up to the end, so no part of a page is read twice.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\b[^<>]*>?|\Z)|<[^<>]*>", re.S | re.I)
 _DECLARED = r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-z]{2,3})"
 
 _EVIDENCE = [

@@ -24,9 +24,13 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 _CANDIDATE = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,5}){2,5}(?![\w]))"
-    r"|(?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w/-]|\.\d))"
+    # Numbers under +1 have ten more digits; others end where their groups do.
+    r"|(?P<phone>(?<![\w+])\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|[2-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,5}){2,5})(?![\w]))"
+    r"|(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
+    r"|(?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?:(?=T\d)|(?![\w/-]|\.\d)))"
     r"|(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
+    r"|(?P<social>(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-]))"
+    r"|(?P<national>(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]|[ .]\d))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))"
 )
 _PROBE = re.compile(r"[0-9@]")
@@ -65,6 +69,21 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def card_end(form: str) -> int | None:
+    """Where the shortest run of whole digit groups ends that is a valid card number."""
+    for group in re.finditer(r"\d+", form):
+        digits = re.sub(r"\D", "", form[: group.end()])
+        if 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1]:
+            return group.end()
+    return None
+
+
+def iban_digits(plain: str) -> str:
+    """The check digits that an account number (written without spaces) must have."""
+    number = "".join(str(int(c, 36)) for c in plain[4:] + plain[:2])
+    return f"{98 - int(number + '00') % 97:02}"
+
+
 def _refill(form: str, digits: str) -> str:
     new = iter(digits)
     return "".join(next(new) if c.isdigit() else c for c in form)
@@ -97,12 +116,41 @@ class Pseudonymiser:
         digits = re.sub(r"\D", "", form)
         return _refill(form, digits[0] + self._digits("phone" + digits[0], digits[1:])) if 8 <= len(digits) <= 15 else None
 
+    def national(self, form: str) -> str:
+        """A phone number of three, three and four digits without a country code."""
+        return _refill(form, self._digits("national", re.sub(r"\D", "", form)))
+
+    def social(self, form: str) -> str | None:
+        """A social security number; some beginnings and all-zero parts are never given out."""
+        given = lambda d: d[:3] not in ("000", "666") and d[0] != "9" and d[3:5] != "00" and d[5:] != "0000"
+        digits = form.replace("-", "")
+        if not given(digits):
+            return None
+        digits = self._digits("social", digits)
+        while not given(digits):
+            digits = self._digits("social", digits)
+        return _refill(form, digits)
+
+    def iban(self, form: str) -> str | None:
+        """Country and letters stay; the check digits fit the new account."""
+        plain = form.replace(" ", "")
+        if iban_digits(plain) != plain[2:4] or not 15 <= len(plain) <= 34:
+            return None
+        digits = re.sub(r"\D", "", plain[4:])
+        account = _refill(plain[4:], self._digits("iban", digits)) if digits else plain[4:]
+        return _refill(form, re.sub(r"\D", "", iban_digits(plain[:4] + account) + account))
+
     def card(self, form: str) -> str | None:
-        digits = re.sub(r"\D", "", form)
-        if luhn_digit(digits[:-1]) != digits[-1]:
+        """The shortest valid number of whole groups; what follows, such as an expiry date, stays."""
+        end = card_end(form)
+        if end is None:
             return None
-        payload = self._digits("card", digits[:-1])
-        return _refill(form, payload + luhn_digit(payload))
+        new = form
+        while True:
+            payload = self._digits("card", re.sub(r"\D", "", new[:end])[:-1])
+            new = _refill(form[:end], payload + luhn_digit(payload)) + form[end:]
+            if card_end(new) == end:
+                return new
 
     def address(self, form: str) -> str | None:
         parts = [int(p) for p in form.split(".")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import random
 
 from sensorgrid.llm.language import identify_languages, language_profiles, visible_text
@@ -50,3 +51,12 @@ def test_evidence(spark):
         assert 0 < row.confidence <= 1
     assert identify_languages(table.limit(0), profiles).count() == 0
     assert identify_languages(table, {}).first().lang is None
+
+
+def test_hidden_parts_take_time_with_the_length():
+    """Made-up pages of a megabyte that never close what they open."""
+    start = time.monotonic()
+    for part in ("<", "<!--", "<script ", "<script></script ", "<p "):
+        visible_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 5
+    assert visible_text("<p>one<!-- x --> <b class='y'>two</b><script>no</script > three &amp; 4 < 5").split() == ["one", "two", "three", "&", "4", "<", "5"]

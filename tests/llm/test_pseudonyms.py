@@ -59,6 +59,31 @@ def test_other_forms_and_invalid_values():
         assert HIDE.replace(text) == (text, 0)
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.text("0123456789", min_size=15, max_size=15), st.sampled_from([" 12/25", " 123", " 12", ", 12/25"]), st.booleans())
+def test_cards_before_other_digits(payload, after, spaced):
+    number = payload + luhn_digit(payload)
+    alone = HIDE.replace(number)[0]
+    form = (lambda n: " ".join(n[i : i + 4] for i in range(0, 16, 4))) if spaced else str
+    hidden, count = HIDE.replace(form(number) + after)
+    if luhn_digit(number[:12]) != number[12]:  # else a shorter number is valid too
+        assert count == 1 and hidden == form(alone) + after
+    assert SHOW.replace(hidden)[0] == form(number) + after
+
+
+def test_numbers_end_where_they_should():
+    # Made-up numbers for the test.
+    for before, value, after in [
+        ("", "+1 555 123 4567", " 12 people"), ("", "555-123-4567", ""), ("call ", "(555) 123-4567", "."), ("", "123-45-6789", ""),
+        ("", "2020-05-06", "T10:00:00Z"), ("to ", "DE89 3704 0044 0532 0130 00", ", now"), ("", "GB82WEST12345698765432", ""),
+    ]:
+        hidden, count = HIDE.replace(before + value + after)
+        assert count == 1 and hidden != before + value + after and SHOW.replace(hidden)[0] == before + value + after
+        assert hidden == before + HIDE.replace(value)[0] + after
+    for text in ["DE88 3704 0044 0532 0130 00", "000-12-3456", "123-00-6789"]:
+        assert HIDE.replace(text) == (text, 0)
+
+
 def test_on_spark(spark):
     text = "card 4111111111111111 of 2001-05-06"
     rows = [(1, text, 7), (2, None, 7), (3, "", 7), (4, text, 7), (4, text, 7), (5, "x 4111111111111111 " * 20_000, 7)]
