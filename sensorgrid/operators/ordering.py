@@ -35,13 +35,15 @@ def number_bucket(col: str, width: int) -> Column:
     return F.floor(F.col(col) / width)
 
 
-def equal_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "range") -> DataFrame:
+def equal_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "range", ranges: int | None = None) -> DataFrame:
     """``df``, stored, with ``out``: numbers of ranges with about equally many rows, rising in the key's order.
 
     As a bucket for the helpers here they split a key wherever its rows are dense,
-    where buckets of time would put one busy day into one task.
+    where buckets of time would put one busy day into one task.  Their number follows
+    the size of the input unless ``ranges`` gives it.
     """
-    return cut_lineage(df.repartitionByRange(*keys, *order).withColumn(out, F.spark_partition_id()), "ranges")
+    number = [] if ranges is None else [ranges]
+    return cut_lineage(df.repartitionByRange(*number, *keys, *order).withColumn(out, F.spark_partition_id()), "ranges")
 
 
 def nearest_known(
