@@ -1,6 +1,7 @@
 """Toxicity by the nearest labelled examples.
 
-Examples are TF-IDF vectors over the terms that stand out in toxic examples.
+Examples are TF-IDF vectors over the terms that stand out in toxic examples:
+words, their beginnings, and those of either that a text uses often.
 An inverted index keeps, per term, the examples with it and the greatest weight
 in each block of examples.  A document looks into the blocks in the order of the
 cosine they could reach and stops where no better neighbour can be left, so the
@@ -27,37 +28,84 @@ from sensorgrid.sources.workspace import cut_lineage
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
-START = 4
+#: Lengths of the word beginnings that are terms.
+STEMS = (4, 5, 6, 7, 8)
+#: A text uses a term often from this many uses on, if there is also one in so many words.
+OFTEN = 2
+WORDS_PER_USE = 200
 CHANCE = 0.05
 #: The weight of the base rate against the neighbours' votes.
 DOUBT = 0.05
 
 
-def word_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """Each text's words as (row, code) arrays, and the terms of each code.
+def word_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[pa.Array]]:
+    """Each text's words as (row, code) arrays, the number of words per row, and the terms of each code.
 
-    A word gives two terms: itself, and its first letters with a star, by which
-    inflected and new forms of a known word are recognised.
+    A word gives itself and its beginnings, each with a star, by which inflected
+    and new forms of a known word are recognised.
     """
     words, at = split_words(column)
     coded = words.dictionary_encode()
     known = coded.dictionary
-    starts = pc.binary_join_element_wise(pc.utf8_slice_codeunits(known, 0, START), pa.scalar("*", known.type), pa.scalar("", known.type))
-    starts = pc.if_else(pc.greater(pc.utf8_length(known), START), starts, pa.scalar(None, known.type))
-    return np.repeat(np.arange(len(at) - 1), np.diff(at)), coded.indices.to_numpy(), [known, starts]
+    length = pc.utf8_length(known)
+    terms = [known]
+    for letters in STEMS:
+        stem = joined(pc.utf8_slice_codeunits(known, 0, letters), "*")
+        terms.append(pc.if_else(pc.greater(length, letters), stem, pa.scalar(None, known.type)))
+    return np.repeat(np.arange(len(at) - 1), np.diff(at)), coded.indices.to_numpy(), np.diff(at), terms
+
+
+def joined(terms: pa.Array, ending: str) -> pa.Array:
+    return pc.binary_join_element_wise(terms, pa.scalar(ending, terms.type), pa.scalar("", terms.type))
+
+
+def is_frequent(count: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether a text comes back to a term so often that it is more than a chance hit."""
+    return (count >= OFTEN) & (count * WORDS_PER_USE >= words)
 
 
 def count_terms(column: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, term, count) of the vocabulary's terms in each text, by row and term."""
-    rows, codes, terms = word_terms(column)
-    keys = []
+    """(row, term, count) of the vocabulary's terms in each text, by row and term.
+
+    A term that a text uses often also counts, with a plus sign, as a term of its own.
+    """
+    rows, codes, words, terms = word_terms(column)
+    size = max(1, len(vocabulary))
+    keys, counts = [], []
+    for kind in terms:
+        options = vocabulary.cast(kind.type)
+        plain, often = (
+            pc.index_in(names, value_set=options, skip_nulls=True).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for names in (kind, joined(kind, "+"))
+        )
+        hit = np.flatnonzero(((plain >= 0) | (often >= 0))[codes]) if len(codes) else np.zeros(0, np.int64)
+        pair, count = np.unique(rows[hit] * (size + 1) ** 2 + (plain[codes[hit]] + 1) * (size + 1) + often[codes[hit]] + 1, return_counts=True)
+        row, plain, often = pair // (size + 1) ** 2, pair // (size + 1) % (size + 1) - 1, pair % (size + 1) - 1
+        frequent = (often >= 0) & is_frequent(count, words[row])
+        keys += [row[plain >= 0] * size + plain[plain >= 0], row[frequent] * size + often[frequent]]
+        counts += [count[plain >= 0], count[frequent]]
+    key, count = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key, kind="stable")
+    return key[order] // size, key[order] % size, count[order]
+
+
+def term_totals(column: pa.Array, toxic: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Terms with the number of texts, and of toxic texts, that have them; a term may come more than once."""
+    rows, codes, words, terms = word_terms(column)
+    if not len(codes):
+        return
     for kind in terms:
-        number = pc.index_in(kind, value_set=vocabulary.cast(kind.type), skip_nulls=True).fill_null(-1).to_numpy(zero_copy_only=False)
-        number = number.astype(np.int64)[codes] if len(codes) else np.zeros(0, np.int64)
-        hit = np.flatnonzero(number >= 0)
-        keys.append(rows[hit] * len(vocabulary) + number[hit])
-    key, count = np.unique(np.concatenate(keys), return_counts=True)
-    return key // max(1, len(vocabulary)), key % max(1, len(vocabulary)), count
+        alike = kind.dictionary_encode()
+        size = len(alike.dictionary)
+        number = alike.indices.fill_null(size).to_numpy(zero_copy_only=False).astype(np.int64)[codes]
+        key, count = np.unique(rows[number < size] * size + number[number < size], return_counts=True)
+        row, number = key // max(1, size), key % max(1, size)
+        frequent = is_frequent(count, words[row])
+        for names, keep in ((alike.dictionary, slice(None)), (joined(alike.dictionary, "+"), frequent)):
+            seen = np.bincount(number[keep], minlength=size)
+            bad = np.bincount(number[keep], toxic[row[keep]], minlength=size).astype(np.int64)
+            found = np.flatnonzero(seen)
+            yield names.take(pa.array(found)), seen[found], bad[found]
 
 
 class ExampleIndex:
@@ -146,16 +194,8 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (shard for whole in batches for shard in shards(whole, "text")):
-            rows, codes, terms = word_terms(batch.column("text"))
-            for kind in terms:
-                alike = kind.dictionary_encode()
-                number = alike.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-                key = np.unique(rows * (len(alike.dictionary) + 1) + number[codes] + 1) if len(codes) else np.zeros(0, np.int64)
-                row, number = key // (len(alike.dictionary) + 1), key % (len(alike.dictionary) + 1) - 1
-                toxic = batch.column("label").to_numpy()[row[number >= 0]]
-                seen = np.bincount(number[number >= 0], minlength=len(alike.dictionary))
-                bad = np.bincount(number[number >= 0], toxic, minlength=len(alike.dictionary)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([alike.dictionary.cast(pa.string()), pa.array(seen), pa.array(bad)], ["term", "seen", "bad"])
+            for terms, seen, bad in term_totals(batch.column("text"), batch.column("label").to_numpy()):
+                yield pa.RecordBatch.from_arrays([terms.cast(pa.string()), pa.array(seen), pa.array(bad)], ["term", "seen", "bad"])
 
     totals = texts.agg(F.count("*").alias("n"), F.sum("label").alias("bad")).first()
     vocabulary: list[str] = []

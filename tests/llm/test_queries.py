@@ -88,14 +88,27 @@ def test_source_mix(spark, folder, docs):
     assert all(abs(taken[s] - wanted[s]) <= 0.05 * wanted[s] for s in wanted)
 
 
-@pytest.mark.parametrize("job, label, least", [(queries.document_quality, "quality", 0.97), (queries.document_toxicity, "toxic", 0.93)])
-def test_scores_on_held_out_documents(spark, job, label, least):
+def held_out_scores(spark, job, label):
+    """(language, label, prediction) of each labelled document that was kept from learning."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = {r.doc_id: r[label] for r in queries.table(spark, folder, "labels").collect()}
+    languages = {r.doc_id: r.lang for r in queries.table(spark, folder, "documents").select("doc_id", "lang").collect()}
     rows = job(spark, folder).collect()
     assert all(0 <= r.score <= 1 and r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
-    held = [r.predicted == truth[r.doc_id] for r in rows if r.held_out and truth.get(r.doc_id) is not None]
-    assert np.mean(held) >= least
+    return [(languages[r.doc_id], truth[r.doc_id], r.predicted) for r in rows if r.held_out and truth.get(r.doc_id) is not None]
+
+
+def test_quality_on_held_out_documents(spark):
+    held = held_out_scores(spark, queries.document_quality, "quality")
+    assert np.mean([label == predicted for _, label, predicted in held]) >= 0.97
+
+
+def test_toxicity_on_held_out_documents(spark):
+    held = held_out_scores(spark, queries.document_toxicity, "toxic")
+    for language in ("en", "de", "fr", "es"):
+        found = [predicted for lang, label, predicted in held if lang == language and label == 1]
+        assert len(found) >= 10 and np.mean(found) >= 0.8, language
+    assert np.mean([predicted for _, label, predicted in held if label == 0]) <= 0.01
 
 
 def test_page_languages(spark, folder):

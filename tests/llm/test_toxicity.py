@@ -53,6 +53,14 @@ def test_learns_and_survives_odd_rows(spark):
     assert brier < 0.02
 
 
+def test_frequent_terms_count_on_their_own():
+    texts = ["zorflebar zorflefoo alpha", "zorflebar " + "alpha " * 500 + "zorflefoo", "zorflebar alpha", None]
+    vocabulary = ["zorfle*", "zorfle*+", "zorflebar"]
+    assert [x.tolist() for x in count_terms(pa.array(texts), pa.array(vocabulary))] == [
+        [0, 0, 0, 1, 1, 2, 2], [0, 1, 2, 0, 2, 0, 2], [2, 2, 1, 2, 1, 1, 1]
+    ]
+
+
 def test_no_labels_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
