@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 SENSOR = "sensor"
 SENSOR_COMMAND = "sensor_command"
@@ -103,6 +104,10 @@ SCHEMAS = {
 }
 
 
+#: Input that a micro-batch takes at most, unless a single file is larger.
+BATCH_BYTES = "100000000000"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -112,6 +117,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def _limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Bound each micro-batch, so that a first run over a full table takes it in steps."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -120,9 +132,7 @@ def stream_table(
     A plain path to a single file is no valid stream source, but a pattern that
     matches just this name is, and it covers both layouts.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _limited(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger)
     return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
@@ -130,9 +140,7 @@ def stream_files(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming scan of a landing directory of Parquet files holding table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _limited(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger)
     return reader.parquet(path)
 
 
