@@ -25,7 +25,9 @@ import sys
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -138,17 +140,123 @@ READING_COLUMNS = ["_pb_ok", "_pb_eqp_id", "_pb_sample_ms", "_pb_value", "_pb_un
 _ARROW_TYPES = [pa.bool_(), pa.string(), pa.int64(), pa.float64(), pa.string(), pa.int64()]
 
 
+#: Fields of a record that are decoded for a whole batch at once; records with more are decoded one by one.
+_MOST_FIELDS = 16
+#: Wire type of each known field.
+_WIRE_TYPES = {1: 2, 2: 0, 3: 1, 4: 2, 5: 0}
+
+
+def _varints(data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The varints that begin at ``at``, where they end, and which of them are complete."""
+    value, at, complete = np.zeros(len(at), np.uint64), at.copy(), np.zeros(len(at), bool)
+    left = np.arange(len(at))
+    for shift in range(0, 70, 7):
+        left = left[at[left] < ends[left]]
+        if not len(left):
+            break
+        byte = data[at[left]]
+        value[left] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+        at[left] += 1
+        complete[left[byte < 0x80]] = True
+        left = left[byte >= 0x80]
+    return value, at, complete
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value for each range of the buffer."""
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    picked = data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(picked)])
+
+
+def _as_text(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Binary values as strings, and which of them are UTF-8; the others come back empty."""
+    try:
+        return values.cast(pa.large_string()).cast(pa.string()), np.ones(len(values), bool)
+    except pa.ArrowInvalid:
+        coded = values.dictionary_encode()
+    texts = []
+    for value in coded.dictionary.to_pylist():
+        try:
+            texts.append(value.decode("utf-8"))
+        except UnicodeDecodeError:
+            texts.append(None)
+    text = pa.array(texts, pa.string()).take(coded.indices)
+    return text.fill_null(""), text.is_valid().to_numpy(zero_copy_only=False)
+
+
+def decode_readings(payloads: pa.Array, skip_json: bool = True) -> list[pa.Array]:
+    """The columns of ``decode_reading`` for a whole column of payloads.
+
+    Each step decodes the next field of every record.  Records that are broken
+    or use a rare form of the format go through ``decode_reading``.
+    """
+    payloads = payloads.cast(pa.large_binary())
+    n = len(payloads)
+    offsets = np.frombuffer(payloads.buffers()[1], np.int64)[payloads.offset : payloads.offset + n + 1] if n else np.zeros(1, np.int64)
+    data = np.frombuffer(payloads.buffers()[2] or b"", np.uint8) if n else np.zeros(0, np.uint8)
+    ends = offsets[1:]
+    ok = payloads.is_valid().to_numpy(zero_copy_only=False).copy()
+    rows = np.flatnonzero(ok & (ends > offsets[:-1]))
+    if skip_json:
+        json = data[offsets[rows]] == ord("{")
+        ok[rows[json]] = False
+        rows = rows[~json]
+
+    at, rare = offsets[:-1].copy(), np.zeros(n, bool)
+    numbers = {2: np.zeros(n, np.uint64), 5: np.zeros(n, np.uint64)}
+    value = np.zeros(n, np.float64)
+    texts = {field: (np.zeros(n, np.int64), np.zeros(n, np.int64)) for field in (1, 4)}
+    for _ in range(_MOST_FIELDS):
+        if not len(rows):
+            break
+        key = data[at[rows]]
+        at[rows] += 1
+        field, wire = key >> 3, key & 7
+        usual = (key < 0x80) & (field > 0) & np.isin(wire, (0, 1, 2, 5))
+        for known, wire_type in _WIRE_TYPES.items():
+            usual &= (field != known) | (wire == wire_type)
+        number = np.zeros(len(rows), np.uint64)
+        counted = np.flatnonzero(usual & ((wire == 0) | (wire == 2)))
+        number[counted], at[rows[counted]], usual[counted] = _varints(data, at[rows[counted]], ends[rows[counted]])
+        size = np.select([wire == 1, wire == 5, wire == 2], [np.uint64(8), np.uint64(4), number], np.uint64(0))
+        usual &= size <= (ends[rows] - at[rows]).astype(np.uint64)
+        rare[rows[~usual]] = True
+        rows, field, number, size = rows[usual], field[usual], number[usual], size[usual].astype(np.int64)
+        for known, column in numbers.items():
+            column[rows[field == known]] = number[field == known]
+        doubles = rows[field == 3]
+        value[doubles] = data[at[doubles][:, None] + np.arange(8)].view("<f8").ravel()
+        for known, (start, length) in texts.items():
+            found = rows[field == known]
+            rare[found[length[found] > 0]] = True  # every repeat has to be text, not only the last
+            start[found], length[found] = at[found], size[field == known]
+        at[rows] += size
+        rows = rows[at[rows] < ends[rows]]
+    rare[rows] = True
+
+    strings = {}
+    for field, (start, length) in texts.items():
+        strings[field], is_text = _as_text(_slices(data, start, np.where(ok & ~rare, length, 0)))
+        rare |= ~is_text
+    one_by_one = np.flatnonzero(rare)
+    decoded = [decode_reading(payloads[int(i)].as_py()) for i in one_by_one]
+    ok[one_by_one] = [row[0] for row in decoded]
+    battery = (numbers[5] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    plain = [strings[1], pa.array(numbers[2].view(np.int64)), pa.array(value, from_pandas=False), strings[4], pa.array(battery)]
+    columns = [pa.array(ok)]
+    for position, (column, kind) in enumerate(zip(plain, _ARROW_TYPES[1:]), 1):
+        column = pc.if_else(pa.array(ok), column, pa.scalar(None, kind))
+        if decoded:
+            column = pc.replace_with_mask(column, pa.array(rare), pa.array([row[position] for row in decoded], kind))
+        columns.append(column)
+    return columns
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch], payload: str, skip_json: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for p in batch.column(payload).to_pylist():
-            if p is None or (skip_json and p[:1] == b"{"):
-                rows.append((False, None, None, None, None, None))
-            else:
-                rows.append(decode_reading(p))
-        columns = list(zip(*rows)) if rows else [[] for _ in READING_COLUMNS]
-        arrays = [pa.array(list(col), type=t) for col, t in zip(columns, _ARROW_TYPES)]
-        yield pa.RecordBatch.from_arrays(batch.columns + arrays, names=batch.schema.names + READING_COLUMNS)
+        columns = decode_readings(batch.column(payload), skip_json)
+        yield pa.RecordBatch.from_arrays(batch.columns + columns, names=batch.schema.names + READING_COLUMNS)
 
 
 def with_decoded_readings(df: DataFrame, payload: str = "payload", skip_json: bool = True) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 import struct
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from sensorgrid.functions.protobuf import decode_reading
+from sensorgrid.functions.protobuf import decode_reading, decode_readings
 from sensorgrid.plans import jobs
 from sensorgrid.sources.tables import read_table
 
@@ -104,3 +107,36 @@ def test_decode_text_strictness(spark):
     got = {r.seq: (r.s, r.t) for r in df.select("seq", utf8_status("payload").alias("s"), utf8_text("payload").alias("t")).collect()}
     assert got == {1: ("ok", "﻿A"), 2: ("ok", ""), 3: ("bad_utf8", None), 4: ("bad_utf8", None),
                    5: ("bad_utf8", None), 6: ("ok", "센")}
+
+
+def assert_batch_equals_single(payloads, skip_json=True):
+    column = pa.array(payloads, pa.binary())
+    got = [c.to_pylist() for c in decode_readings(column, skip_json)]
+    bad = (False, None, None, None, None, None)
+    want = [bad if p is None or (skip_json and p[:1] == b"{") else decode_reading(p) for p in payloads]
+    assert [repr(row) for row in zip(*got)] == [repr(row) for row in want]
+    sliced = [c.to_pylist() for c in decode_readings(column.slice(1), skip_json)]
+    assert repr(sliced) == repr([c[1:] for c in got])
+
+
+def test_batch_decoder_on_damaged_records():
+    """Records made up for the test: odd fields, cut, repeated and with changed bytes."""
+    rng = random.Random(3)
+    parts = [GOOD, text(1, b"eq-2"), text(1, b"\xff"), text(4, b""), field(15, 0, varint(3)), field(9, 5, b"abcd"), field(200, 1, b"12345678"),
+             field(2, 0, varint(-5)), field(5, 0, varint(2**40)), field(3, 1, struct.pack("<d", math.nan)), field(6, 3, b"") + field(6, 4, b""),
+             b"\x10" + b"\xff" * 9 + b"\x01", b"\x10" + b"\xff" * 11, b"\x0a\xff\xff\xff\xff\xff\xff\xff\xff\xff\x01"]
+    payloads = [None, b"", b"{}", b"{", GOOD * 9]
+    for _ in range(5000):
+        record = bytearray(b"".join(rng.choices(parts, weights=[9] + [1] * (len(parts) - 1), k=rng.randint(1, 4))))
+        if rng.random() < 0.4:
+            record[rng.randrange(len(record))] = rng.randrange(256)
+        payloads.append(bytes(record[: rng.randint(0, len(record))] if rng.random() < 0.3 else record))
+    assert_batch_equals_single(payloads)
+    assert_batch_equals_single(payloads, skip_json=False)
+    assert [len(c) for c in decode_readings(pa.array([], pa.binary()))] == [0] * 6
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_decoder_on_whole_tables(scale):
+    for name, column in (("broker_message", "payload"), ("kafka_record", "value")):
+        assert_batch_equals_single(pq.read_table(f"{tables(scale)}/{name}.parquet", columns=[column])[column].to_pylist())
