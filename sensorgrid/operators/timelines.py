@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_hour
 from sensorgrid.operators.ordering import equal_ranges, nearest_known, previous_row, time_bucket
 from sensorgrid.sources.workspace import cut_lineage
 
+#: Sums of so many values can't overflow if each is divided by it first; a power of two loses no digit.
+_HEADROOM = float(2**64)
+#: Relative differences up to this come from the order in which values were added up.
+_ROUNDING = 1e-12
 _VERSION = ["version", "sensor_name", "sensor_type", "eqp_id", "valid_to"]
 
 
@@ -39,18 +43,25 @@ def credit_sensors(readings: DataFrame, versions: DataFrame) -> DataFrame:
     return both.select("seq", "sensor_id", "held.version", "ts", "topic", "held.sensor_name", "held.sensor_type", "held.eqp_id", "value")
 
 
-def equipment_timeline(readings: DataFrame, bucket_micros: int = 30 * MICROS_PER_DAY) -> DataFrame:
-    """All measurements of a machine for each hour in which it sent any, with last known values carried on.
+def by_machine(readings: DataFrame) -> DataFrame:
+    """``eqp_id, sensor_type, hour, ts, seq, value`` of readings whose topic names measurement and machine.
 
-    The topic names measurement and machine: what stands before and after the first
-    ``/``.  Broker topics, which start with ``$``, and topics without ``/`` are left out.
+    These stand before and after the first ``/``.  Broker topics, which start with
+    ``$``, and topics without ``/`` are left out.
     """
-    machine = readings.filter(F.col("topic").contains("/") & ~F.col("topic").startswith("$")).select(
+    return readings.filter(F.col("topic").contains("/") & ~F.col("topic").startswith("$")).select(
         F.expr("substring(topic, instr(topic, '/') + 1)").alias("eqp_id"),
         F.substring_index("topic", "/", 1).alias("sensor_type"),
         utc_hour("ts").alias("hour"),
-        F.struct("ts", "seq", "value").alias("one"),
+        "ts",
+        "seq",
+        "value",
     )
+
+
+def equipment_timeline(readings: DataFrame, bucket_micros: int = 30 * MICROS_PER_DAY) -> DataFrame:
+    """All measurements of a machine for each hour in which it sent any, with last known values carried on."""
+    machine = by_machine(readings).select("eqp_id", "sensor_type", "hour", F.struct("ts", "seq", "value").alias("one"))
     measured = ["eqp_id", "sensor_type"]
     hourly = cut_lineage(machine.groupBy(*measured, "hour").agg(F.max("one").alias("last")), "hourly-values")
     hours = hourly.select("eqp_id", "hour").distinct()
@@ -60,6 +71,28 @@ def equipment_timeline(readings: DataFrame, bucket_micros: int = 30 * MICROS_PER
     return known.select("eqp_id", "hour", "sensor_type", F.col("known.value").alias("value"), F.col("known.ts").alias("value_ts"))
 
 
+def machine_correlations(readings: DataFrame, least_hours: int = 12) -> DataFrame:
+    """Pearson correlation of the hourly means of each two measurements of a machine.
+
+    A pair counts with at least ``least_hours`` hours in which both were measured,
+    and if both changed.  Values are taken relative to the largest of their pair, so
+    neither huge nor tiny ones are lost to the limits of floating point.
+    """
+    finite = by_machine(readings).filter(~F.isnan("value") & (F.abs("value") != float("inf")))
+    hourly = finite.groupBy("eqp_id", "hour", "sensor_type").agg((F.avg(F.col("value") / _HEADROOM) * _HEADROOM).alias("mean"))
+    hourly = cut_lineage(hourly, "hourly-means")
+    first, second = (hourly.select("eqp_id", "hour", F.col("sensor_type").alias(f"type_{x}"), F.col("mean").alias(x)) for x in "ab")
+    pair = ["eqp_id", "type_a", "type_b"]
+    both = first.join(second, ["eqp_id", "hour"]).filter("type_a < type_b")
+    largest = [F.max(F.abs(x)).over(Window.partitionBy(*pair)) for x in "ab"]
+    scaled = both.select(*pair, *[F.when(most > 0, F.col(x) / most).otherwise(0.0).alias(x) for x, most in zip("ab", largest)])
+    spread = [F.max(x) - F.min(x) for x in "ab"]
+    together = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))  # corr fails on constant values
+    found = scaled.groupBy(*pair).agg(F.count("*").alias("hours"), F.least(*spread).alias("_spread"), together.alias("_corr"))
+    found = found.filter((F.col("hours") >= least_hours) & (F.col("_spread") > _ROUNDING))
+    return found.select(*pair, "hours", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "_corr")).alias("correlation"))
+
+
 def energy_daily(readings: DataFrame) -> DataFrame:
     """Energy per power topic and UTC day in kWh, and the hours of the day that readings cover.
 

@@ -695,6 +695,11 @@ def equipment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.equipment_timeline(readings.good_readings(readings_of(spark, tables_dir)))
 
 
+def machine_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each two measurements of a machine move together, hour by hour."""
+    return timelines.machine_correlations(readings.good_readings(readings_of(spark, tables_dir)))
+
+
 def energy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy use per power meter and day, from irregular readings."""
     return timelines.energy_daily(readings.good_readings(readings_of(spark, tables_dir)))

@@ -6,6 +6,9 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from fractions import Fraction
+from itertools import combinations
+from statistics import correlation
 
 import pytest
 from conftest import norm, tables
@@ -91,6 +94,39 @@ def test_equipment_timeline(spark, where, values):
     assert len(found) == len(set(found)) and set(found) == expected and expected
 
 
+def test_machine_correlations(spark, where, values):
+    hourly = defaultdict(list)
+    for _, ts, topic, value, _ in values:
+        if "/" in topic and topic[0] != "$" and math.isfinite(value):
+            kind, machine = topic.split("/", 1)
+            hourly[machine, kind, ts.replace(minute=0, second=0, microsecond=0)].append(Fraction(value))
+    series = defaultdict(lambda: defaultdict(dict))
+    for (machine, kind, hour), found in hourly.items():
+        series[machine][kind][hour] = sum(found) / len(found)
+    expected = {}
+    for machine, kinds in series.items():
+        for a, b in combinations(sorted(kinds, key=str.encode), 2):
+            pairs = [(kinds[a][h], kinds[b][h]) for h in kinds[a].keys() & kinds[b].keys()]
+            if len(pairs) >= 12 and all(len({p[i] for p in pairs}) > 1 for i in (0, 1)):
+                expected[machine, a, b] = (len(pairs), correlation(*[[float(p[i]) for p in pairs] for i in (0, 1)]))
+    rows = jobs.machine_correlations(spark, where).collect()
+    assert len(rows) == len(expected)
+    for r in rows:
+        hours, value = expected[r.eqp_id, r.type_a, r.type_b]
+        assert r.hours == hours and r.correlation == pytest.approx(value, abs=1e-9) and abs(r.correlation) <= 1
+
+
+def test_correlations_of_constant_huge_and_tiny_values(spark):
+    start = datetime(2026, 3, 2, tzinfo=UTC)
+    rows = []
+    for i in range(36):  # three readings an hour
+        ts, up = start + timedelta(minutes=20 * i), 1.0 + i // 3
+        rows += [(ts, i, f"{kind}/m", value) for kind, value in (("huge", 1e307 * up), ("tiny", -1e-280 * up), ("same", 0.1))]
+        rows += [(ts, i, "short/m", up)] * (i < 33) + [(ts, i, "$SYS/m", up), (ts, i, "plain", up), (ts, i, "huge/m", math.inf)]
+    found = timelines.machine_correlations(spark.createDataFrame(rows, "ts timestamp, seq long, topic string, value double")).collect()
+    assert [(r.eqp_id, r.type_a, r.type_b, r.hours, round(r.correlation, 9)) for r in found] == [("m", "huge", "tiny", 12, -1.0)]
+
+
 def test_energy_daily(spark, where, values):
     series, held = defaultdict(list), defaultdict(lambda: [0.0, 0.0])
     for seq, ts, topic, value, unit in values:
