@@ -59,6 +59,13 @@ def periodic_batches_stream(
     return batches.select("topic_filter", F.col("w.start").alias("window_start"), "n", "texts")
 
 
+def _micros(df: DataFrame, duration: str) -> int:
+    """An interval such as ``5 minutes`` in microseconds."""
+    start = F.timestamp_micros(F.lit(0))
+    end = start + F.expr(f"INTERVAL {duration}")
+    return df.sparkSession.range(1).select(F.unix_micros(end)).first()[0]
+
+
 def sliding_averages_stream(
     messages: DataFrame,
     length: str = "1 hour",
@@ -69,16 +76,37 @@ def sliding_averages_stream(
 
     Messages are deduplicated on ``seq`` within the allowance before they are
     decoded, so a copy landed twice counts once.
+
+    A reading lies in many windows, but state has no row for each of them: windows
+    that start in the same span of about ``length`` share one row with a count and a
+    sum for each.  So they are emitted together, when the last of them has ended.
     """
     readings = with_reading(
         messages.withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["seq"])
         .select("seq", "ts", "topic", "payload")
     ).filter(F.col("format").isin(JSON, PROTOBUF))
-    windows = readings.groupBy("topic", F.window("ts", length, slide).alias("w")).agg(
-        F.count("*").alias("n"), F.avg("value").alias("avg_value")
+    reach, step = _micros(messages, length), _micros(messages, slide)
+    shared = -(-reach // step)
+    span = shared * step
+    block = F.window("ts", f"{2 * span} microseconds", f"{span} microseconds")
+    since = F.unix_micros("ts") - F.unix_micros(F.col("w.start"))
+    inside = [F.col("since").between(i * step, i * step + reach - 1) for i in range(shared)]
+    placed = readings.select("topic", "ts", "value", block.alias("w")).select("topic", "w", "value", since.alias("since"))
+    sums = placed.filter(F.col("since") < span - step + reach).groupBy("topic", "w").agg(
+        *[F.count_if(x).alias(f"n{i}") for i, x in enumerate(inside)],
+        *[F.sum(F.when(x, F.col("value"))).alias(f"sum{i}") for i, x in enumerate(inside)],
     )
-    return windows.select("topic", F.col("w.start").alias("window_start"), "n", "avg_value")
+    first = F.unix_micros("w.start")
+    each = [
+        F.struct(
+            F.timestamp_micros(first + i * step).alias("window_start"),
+            F.col(f"n{i}").alias("n"),
+            F.try_divide(f"sum{i}", f"n{i}").alias("avg_value"),
+        )
+        for i in range(shared)
+    ]
+    return sums.select("topic", F.inline(F.array(*each))).filter("n > 0")
 
 
 def append_to(result: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

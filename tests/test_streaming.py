@@ -235,6 +235,17 @@ def test_sliding_averages_equal_brute_force(spark):
     assert got == expected
 
 
+def test_sliding_averages_keep_few_rows_in_state(spark):
+    """A reading lies in twelve windows, which must not be twelve rows of state."""
+    base = folder()
+    rows = [(i, at(120 * i), "noise/e1", bytearray(b'{"v": 1.5}'), 0, False) for i in range(10)]
+    land(spark, rows, MESSAGE_SCHEMA, f"{base}/landing")
+    result = windows.sliding_averages_stream(stream(spark, MESSAGE_SCHEMA, f"{base}/landing"))
+    reports = run_until_idle([windows.append_to(result, f"{base}/out", f"{base}/ckpt")])
+    kept = [op["numRowsTotal"] for r in reports for op in r["stateOperators"] if op["operatorName"] == "stateStoreSave"]
+    assert 0 < max(kept) <= 20
+
+
 def test_decoded_readings_stream_matches_batch(spark):
     import json as jsonlib
 
