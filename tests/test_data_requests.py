@@ -12,10 +12,30 @@ import pytest
 from sensorgrid.operators import data_requests
 from sensorgrid.plans import jobs
 from sensorgrid.sources.tables import DATA_REQUEST_SCHEMA, read_table
+from sensorgrid.sources.workspace import cut_lineage
 
 import models
 from conftest import tables
 
+
+def test_readings_are_stored_once_for_all_requests(spark):
+    at = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    messages = spark.createDataFrame([(i, at, "t/1", b'{"v": 1.5}') for i in range(50)], "seq long, ts timestamp, topic string, payload binary")
+    params = {"topic": "t/+", "from": "2026-03-02T00:00:00Z", "to": "2026-03-03T00:00:00Z", "columns": ["value"]}
+    orders = [{"order": "asc"}, {"order": "desc"}, {"order": "asc", "limit": 3}, {"order": "desc", "limit": 3}] * 10
+    requests = spark.createDataFrame([(i, at, json.dumps(params | o)) for i, o in enumerate(orders)], DATA_REQUEST_SCHEMA)
+    stored = []
+
+    def stage(df):
+        stored.append(cut_lineage(df))
+        return stored[-1]
+
+    answers = data_requests.answer(requests, messages, stage=stage).collect()
+    assert len(answers) == 10 * (50 + 50 + 3 + 3)
+    assert sorted((a.rank, a.seq) for a in answers if a.request_id == 3) == [(1, 49), (2, 48), (3, 47)]
+    assert max(df.count() for df in stored) <= 50 + 2
+
+
 ALLOWED = {"ts", "topic", "value", "unit", "battery", "sample_ms"}
 ISO = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)")
 
