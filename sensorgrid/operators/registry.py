@@ -29,6 +29,7 @@ from sensorgrid.functions.topics import derive_topic, filter_kind
 from sensorgrid.operators.components import connected_components
 from sensorgrid.operators.ordering import positions, running_sum, time_bucket
 from sensorgrid.sources.tables import distinct_commands
+from sensorgrid.sources.workspace import cut_lineage
 
 LIVE = "Y"
 DELETED = "N"
@@ -316,7 +317,7 @@ def deletion_topics(registry: DataFrame, log: AppliedLog) -> DataFrame:
     accepted updates of a row precede its delete), else from the snapshot or
     the create.
     """
-    changes = log.changes
+    changes = cut_lineage(log.changes, "registry-changes")
     last_update = (
         changes.filter(F.col("op") == UPDATE)
         .groupBy("sensor_id")
@@ -358,7 +359,7 @@ def history(registry: DataFrame, log: AppliedLog, bucket_micros: int = MICROS_PE
         "active",
         F.lit(None).cast("long").alias("seq"),
     )
-    changes = log.changes
+    changes = cut_lineage(log.changes, "registry-changes")
     numbered = running_sum(
         changes, ["sensor_id"], ["ts", "seq"], F.lit(1), time_bucket("ts", bucket_micros), "_n"
     )

@@ -16,6 +16,7 @@ from sensorgrid.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from sensorgrid.functions.topics import is_bad_filter
 from sensorgrid.operators.ordering import previous_row, time_bucket
 from sensorgrid.operators.registry import live
+from sensorgrid.sources.workspace import cut_lineage
 
 SUBSCRIBE, UNSUBSCRIBE = "subscribe", "unsubscribe"
 OK, MALFORMED, NOT_FOUND, BAD_FILTER, SKIPPED = "ok", "malformed", "not_found", "bad_filter", "skipped"
@@ -119,6 +120,7 @@ def intervals_from_events(
     changes = marked.filter(F.col("action") != F.coalesce("prev_action", F.lit(UNSUBSCRIBE))).drop(
         "prev_action"
     )
+    changes = cut_lineage(changes, "subscription-changes")
     paired = previous_row(changes, ["topic_filter"], order, ["seq", "ts"], bucket, prefix="open_")
     closed = paired.filter(F.col("action") == UNSUBSCRIBE).select(
         "topic_filter",
@@ -182,7 +184,7 @@ def intervals_with_deletions(
         F.lit(1).alias("kind"),
         F.lit("delete").alias("source"),
     )
-    events = request_events(resolved).unionByName(dels)
+    events = cut_lineage(request_events(resolved).unionByName(dels), "subscription-events")
     return intervals_from_events(events, ["ts", "kind", "seq", "pos"], bucket_micros)
 
 

@@ -45,3 +45,8 @@ def test_windows_over_queue_rows_are_partitioned(spark):
 def test_message_dedup_is_a_hash_aggregate(spark):
     plan = formatted(jobs.topic_hourly_counts(spark, tables("sf0.001")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_registry_log_is_applied_once_for_deletions(spark):
+    closed = jobs.unsubscribe_deleted(spark, tables("sf0.001"))
+    assert "sensor_command.parquet" not in closed._jdf.queryExecution().toString()
