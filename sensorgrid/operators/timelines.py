@@ -28,7 +28,8 @@ def credit_sensors(readings: DataFrame, versions: DataFrame) -> DataFrame:
     spans = spans.select("topic", "sensor_id", "valid_from", F.struct(*_VERSION).alias("held"))
     counts = spans.groupBy("topic", "sensor_id").agg(F.count("*").alias("_spans"))
     spans = cut_lineage(spans.join(counts, ["topic", "sensor_id"]), "sensor-spans")
-    rows = readings.select("seq", "ts", "topic", "value")
+    held = spans.select("topic").distinct()
+    rows = cut_lineage(readings.select("seq", "ts", "topic", "value").join(held, "topic", "left_semi"), "held-readings")
 
     once = rows.join(spans.filter("_spans = 1").drop("_spans"), "topic").filter("valid_from IS NULL OR valid_from <= ts").drop("valid_from")
 

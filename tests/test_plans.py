@@ -50,3 +50,8 @@ def test_message_dedup_is_a_hash_aggregate(spark):
 def test_registry_log_is_applied_once_for_deletions(spark):
     closed = jobs.unsubscribe_deleted(spark, tables("sf0.001"))
     assert "sensor_command.parquet" not in closed._jdf.queryExecution().toString()
+
+
+def test_readings_are_decoded_once_for_their_sensors(spark):
+    credited = jobs.sensor_reading_history(spark, tables("sf0.001"))
+    assert "MapInArrow" not in credited._jdf.queryExecution().toString()
