@@ -19,10 +19,20 @@ from sensorgrid.llm.toxicity import fit_examples, score_toxicity
 from sensorgrid.sources.workspace import cut_lineage
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """(doc, text): all columns but the text in one, so that results can't replace them and texts travel once."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents that ``packed`` took in, with their ``columns``."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose nearest labelled examples don't mark them as toxic."""
     index = fit_examples(docs, training_labels(spark, tables, "toxic"))
-    return score_toxicity(docs.select(F.struct(*docs.columns).alias("doc"), "text"), index, carry=["doc"]).where(F.col("score") < TOXIC).select("doc.*")
+    return unpacked(score_toxicity(packed(docs), index).where(F.col("score") < TOXIC), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,8 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
     phrases = benchmark_phrases(table(spark, tables, "benchmark"))
-    found = find_contamination(docs.select(F.struct(*docs.columns).alias("doc"), "text"), phrases, carry=["doc"])
-    return found.where(~is_contaminated()).select("doc.*")
+    return unpacked(find_contamination(packed(docs), phrases).where(~is_contaminated()), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

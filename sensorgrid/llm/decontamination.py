@@ -174,13 +174,14 @@ def find_contamination(
     size = phrases.agg(F.sum(F.octet_length("phrase") + F.octet_length("item") + 16)).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     hidden = "text" if text_col in results else text_col
-    while hidden in kept:
+    while hidden in kept and hidden != text_col:
         hidden += "_"
-    found = docs.select(*[F.col(c) for c in kept], F.col(text_col).alias(hidden))
+    extra = [hidden] if hidden not in kept else []  # a carried text is not sent a second time
+    found = docs.select(*[F.col(c) for c in kept], *[F.col(text_col).alias(c) for c in extra])
     for number in range(blocks):
         part = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == number)
         block = spark.sparkContext.broadcast(PhraseBlock([tuple(r) for r in part.collect()]))
-        names = kept + [hidden] * (number < blocks - 1)
+        names = kept + extra * (number < blocks - 1)
 
         def search(batches: Iterator[pa.RecordBatch], block=block, names=names) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -188,7 +189,7 @@ def find_contamination(
                     columns = [shard.column(c) for c in names] + _search_shard(shard, hidden, block.value)
                     yield pa.RecordBatch.from_arrays(columns, names + [f.name for f in FOUND])
 
-        carried = [T.StructField(c, T.StringType() if c == hidden else fields[c].dataType) for c in names]
+        carried = [T.StructField(c, T.StringType() if c in extra else fields[c].dataType) for c in names]
         found = found.mapInArrow(search, T.StructType(carried + FOUND))
     return found
 

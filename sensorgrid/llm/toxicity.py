@@ -232,15 +232,17 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
     kept = [c for c in (docs.columns if carry is None else carry) if c not in ("score", "evidence")]
     shared = docs.sparkSession.sparkContext.broadcast(index)
     known = {f.name: f.dataType for f in docs.schema.fields}
+    text = text_col if text_col in kept else "__text"  # a carried text is not sent a second time
     id_type = T.LongType() if not len(index.ids) or index.ids.dtype.kind in "iu" else T.StringType()
     neighbour = T.StructType([T.StructField("id", id_type), T.StructField("toxic", T.BooleanType()), T.StructField("cosine", T.DoubleType())])
     arrow = pa.list_(pa.struct([("id", pa.int64() if id_type == T.LongType() else pa.string()), ("toxic", pa.bool_()), ("cosine", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (shard for whole in batches for shard in shards(whole, "__text")):
-            scores, evidence = shared.value.vote(batch.column(batch.num_columns - 1), k)
+        for batch in (shard for whole in batches for shard in shards(whole, text)):
+            scores, evidence = shared.value.vote(batch.column(text), k)
             columns = [batch.column(i) for i in range(len(kept))] + [pa.array(scores), pa.array(evidence, arrow)]
             yield pa.RecordBatch.from_arrays(columns, kept + ["score", "evidence"])
 
     shape = T.StructType([T.StructField(c, known[c]) for c in kept] + [T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(neighbour))])
-    return docs.select(*kept, F.col(text_col).alias("__text")).mapInArrow(score, shape)
+    extra = [] if text in kept else [F.col(text_col).alias(text)]
+    return docs.select(*kept, *extra).mapInArrow(score, shape)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from sensorgrid.llm.decontamination import benchmark_phrases, find_contamination, is_contaminated
 from sensorgrid.llm.fm_index import FMIndex, sorted_suffixes
+from sensorgrid.llm.toxicity import fit_examples, score_toxicity
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -72,3 +73,14 @@ def test_empty_tables(spark):
     row = find_contamination(docs, benchmark_phrases(bench)).first()
     assert (row.n_words, row.n_hit, row.spans, row["items"]) == (3, 0, [], [])
     assert find_contamination(docs.limit(0), benchmark_phrases(docs.withColumnRenamed("doc_id", "item_id"))).count() == 0
+
+
+def test_carried_texts_are_sent_once(spark):
+    """Each copy of the texts takes memory in every task, on both sides."""
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    scored = score_toxicity(docs, fit_examples(docs, docs.selectExpr("doc_id", "1 AS toxic")))
+    for rows in (find_contamination(docs, benchmark_phrases(bench)), scored):
+        sent = rows._jdf.queryExecution().analyzed().children().head().output()
+        assert sent.size() == 2
+        assert [(r.doc_id, r.text) for r in rows.collect()] == [(1, "a b c")]
