@@ -26,26 +26,58 @@ def _ordered_texts() -> F.Column:
 
 
 def idle_sessions_stream(
-    deliveries: DataFrame, idle: str = "1 second", lateness: str = DEFAULT_LATENESS
+    deliveries: DataFrame, idle: str = "1 second", lateness: str = DEFAULT_LATENESS, slot: str = "1 hour"
 ) -> DataFrame:
     """Bursts per queue from a delivery stream: ``session_window`` with gap ``idle``.
 
     Spark's session window keeps rows exactly ``idle`` apart together and
     ends a session ``idle`` after its last row, which are the burst rules.
+
+    All sessions of a key are kept by one task, so a busy queue is cut into time
+    slots.  A second session window brings together the pieces of a queue that
+    may go on across the edge of a slot; all others pass it one by one.
     """
-    sessions = (
+    gap, size = _micros(deliveries, idle), _micros(deliveries, slot)
+    number = F.floor(F.unix_micros("ts") / F.lit(size))
+    pieces = (
         deliveries.withWatermark("ts", lateness)
-        .groupBy("topic_filter", F.session_window("ts", idle).alias("w"))
+        .groupBy("topic_filter", number.alias("slot"), F.session_window("ts", idle).alias("w"))
         .agg(F.count("*").alias("n"), _ordered_texts())
     )
-    return sessions.select(
-        "topic_filter",
-        F.col("w.start").alias("start_ts"),
-        F.col("w.end").alias("end_ts"),
-        "n",
-        "texts",
+    start, end, after = F.unix_micros("w.start"), F.unix_micros("w.end"), (F.col("slot") + 1) * size
+    goes_on = end >= after
+    alone = ~goes_on & (start >= F.col("slot") * size + gap)
+    # A piece is placed at its end, so it has to reach the end of any piece that the next slot can begin with.
+    reach = F.when(goes_on, after + size + gap - end + 1).otherwise(1)
+    runs = (
+        pieces.withColumn("at", F.window_time("w"))
+        .withColumn("own", F.when(alone, start))
+        .withColumn("reach", F.make_interval(secs=(reach / F.lit(1_000_000)).cast("decimal(18,6)")))
+        .groupBy("topic_filter", "own", F.session_window("at", F.col("reach")).alias("run"))
+        .agg(F.sort_array(F.collect_list(F.struct("w.start", "w.end", "n", "texts"))).alias("pieces"))
+    )
+    return runs.select("topic_filter", F.inline(_joined("pieces")))
+
+
+def _joined(pieces: str) -> F.Column:
+    """Bursts (start_ts, end_ts, n, texts) from a queue's pieces in time order; one that begins by the end of another continues it."""
+    every = F.col(pieces)
+    begins = F.filter(
+        F.sequence(F.lit(0), F.size(every) - 1), lambda i: (i == 0) | (F.get(every, i)["start"] > F.get(every, i - 1)["end"])
     )
 
+    def burst(parts: F.Column) -> F.Column:
+        return F.struct(
+            F.get(parts, F.lit(0))["start"].alias("start_ts"),
+            F.element_at(parts, -1)["end"].alias("end_ts"),
+            F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + part["n"]).alias("n"),
+            F.flatten(F.transform(parts, lambda part: part["texts"])).alias("texts"),
+        )
+
+    upto = F.concat(F.slice(begins, 2, F.size(every)), F.array(F.size(every)))
+    parts = F.zip_with(begins, upto, lambda first, last: F.slice(every, first + 1, last - first))
+    return F.transform(parts, burst)
+
 
 def periodic_batches_stream(
     deliveries: DataFrame, period: str = "5 seconds", lateness: str = DEFAULT_LATENESS

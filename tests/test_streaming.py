@@ -13,7 +13,7 @@ from sensorgrid.sources.tables import COMMAND_SCHEMA, KAFKA_SCHEMA, MESSAGE_SCHE
 from sensorgrid.streaming import ingest, windows
 from sensorgrid.streaming import registry as registry_stream
 from sensorgrid.streaming import routing as stream_routing
-from sensorgrid.streaming.batches import run_until_idle
+from sensorgrid.streaming.batches import dropped_by_watermark, run_until_idle
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -195,6 +195,41 @@ def test_window_stream_equals_batch_after_watermark_passes(spark):
     assert got == [(1, ["m5"]), (2, ["m0", "m1"]), (3, ["m2", "m3", "m4"])]
 
 
+def test_idle_bursts_across_time_slots(spark):
+    """A busy queue is cut into time slots, which must neither split a burst nor join two."""
+    base = folder()
+    seconds = [0, 1, 1.5, 3.9, 4, 4.9, 5.9, 6.2, 7.2, 8.1, 9.11, 11.5, 12.5, 13.5, 15, 15.99, 17, 19.9, 20.91, 23.99, 24.99, 26]
+    schema = "topic_filter string, seq long, ts timestamp, topic string, text string"
+    rows = [(q, i, at(s / 60), "t", f"m{i}") for q in ("p", "q", None) for i, s in enumerate(seconds) if q != "p" or i % 3]
+    for part in (rows[1::2], rows[::2], [("q", 99, at(60 * 24 * 30), "t", "tick")]):
+        land(spark, part, schema, f"{base}/landing")
+        result = windows.idle_sessions_stream(stream(spark, spark.createDataFrame(rows, schema).schema, f"{base}/landing"), slot="4 seconds")
+        reports = run_until_idle([windows.append_to(result, f"{base}/out", f"{base}/ckpt")])
+        assert dropped_by_watermark(reports) == 0
+    want = []
+    for queue in ("p", "q", None):
+        last = None
+        for _, i, ts, _, text in [r for r in rows if r[0] == queue]:
+            if last is None or (ts - last).total_seconds() > 1:
+                want.append([queue, ts, None, []])
+            want[-1][2], last = ts + timedelta(seconds=1), ts
+            want[-1][3].append(text)
+    utc = lambda ts: ts.replace(tzinfo=timezone.utc)
+    got = [[r.topic_filter, utc(r.start_ts), utc(r.end_ts), r.texts] for r in spark.read.parquet(f"{base}/out").collect() if r.texts != ["tick"]]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_busy_queue_is_spread_over_tasks(spark):
+    """One queue's bursts are state of several tasks."""
+    base = folder()
+    schema = "topic_filter string, seq long, ts timestamp, topic string, text string"
+    land(spark, [("q", i, at(60 * i), "t", "m") for i in range(48)], schema, f"{base}/landing")
+    result = windows.idle_sessions_stream(stream(spark, spark.read.parquet(f"{base}/landing").schema, f"{base}/landing"))
+    run_until_idle([windows.append_to(result, f"{base}/out", f"{base}/ckpt")])
+    parts = spark.read.format("statestore").option("operatorId", 1).load(f"{base}/ckpt").select("partition_id").distinct().count()
+    assert parts > 1
+
+
 def test_date_store_rewrite_is_idempotent(spark):
     from sensorgrid.operators import traffic
 
