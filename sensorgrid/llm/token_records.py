@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from sensorgrid.llm.checksums import masked_crc32c
 from sensorgrid.llm.words import repeat_ranges, shards, text_bytes
@@ -40,6 +40,10 @@ FRAME_BYTES = 16
 MOST_PIECES = 300_000
 #: Texts given to the tokenizer at once; what it returns takes about a kilobyte a word until it is reduced to ids.
 ENCODED_AT_ONCE = 8192
+#: Pieces that the tokenizer gets as one text.
+JOINED_AT_ONCE = 512
+#: Text whose new pieces are looked up and encoded together; a lookup first goes through all known pieces.
+LEARNT_BYTES = 4 << 20
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z")) & (_BYTES < 128)
@@ -73,41 +77,73 @@ def split_pieces(column: pa.Array, whole: np.ndarray | None = None) -> tuple[pa.
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)), np.searchsorted(starts, offsets)
 
 
+def _separates(token: AddedToken) -> bool:
+    """Whether the token's name, put between two texts without it, is always found there and changes neither."""
+    name = token.content
+    overlaps = any(name.endswith(name[:size]) for size in range(1, len(name)))
+    return not (token.normalized or token.single_word or token.lstrip or token.rstrip or overlaps)
+
+
 class TextEncoder:
     """Whole texts to ids, as the tokenizer gives them: the name of a special token in a text is that token."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.names = [token.content for token in added.values()]
+        joins = len(added) == 1 and self.tokenizer.truncation is None
+        self.separator = next((number for number, token in added.items() if joins and _separates(token)), None)
         splitter = self.tokenizer.pre_tokenizer
         by_word = splitter is not None and "ByteLevel(add_prefix_space=False" in repr(splitter) and "use_regex=True" in repr(splitter)
         self._forget()
         self.by_piece = by_word and self.tokenizer.normalizer is None and self.tokenizer.post_processor is None
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts with END_ID after each, and the offsets of the texts in them.
+        """Ids of all texts with END_ID after each, and the offsets of the texts in them."""
+        return next(self.encode_each([column]))
+
+    def encode_each(self, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for each column.
 
         Where the tokenizer cuts words apart, pieces that come again aren't encoded again.
         """
         if self.by_piece:
-            named = np.zeros(len(column), bool)
-            for name in self.names:
-                named |= pc.match_substring(column, name).fill_null(False).to_numpy(zero_copy_only=False)
-            pieces, at = split_pieces(column, np.flatnonzero(named))
-            coded = pieces.dictionary_encode()
-            codes = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+            coded = [self._pieces(column) for column in columns]
+            numbers = self._learn(pa.concat_arrays([pieces.dictionary for pieces, _ in coded]))
+            first = 0
+            for pieces, at in coded:
+                yield self._joined(numbers[first:][pieces.indices.to_numpy()], at)
+                first += len(pieces.dictionary)
         else:
-            self._forget()
-            self._encode(column.fill_null("").to_pylist())
-            codes, at = np.arange(1, len(column) + 1), np.arange(len(column) + 1)
-        codes = np.insert(codes, at[1:], 0)
-        sizes = self.sizes[codes]
+            for column in columns:
+                self._forget()
+                self._encode(column.fill_null("").to_pylist())
+                yield self._joined(np.arange(1, len(column) + 1), np.arange(len(column) + 1))
+
+    def _pieces(self, column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        named = np.zeros(len(column), bool)
+        for name in self.names:
+            named |= pc.match_substring(column, name).fill_null(False).to_numpy(zero_copy_only=False)
+        pieces, at = split_pieces(column, np.flatnonzero(named))
+        return pieces.dictionary_encode(), at
+
+    def _joined(self, numbers: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts from the numbers of their pieces and the offsets of the texts in these."""
+        numbers = np.insert(numbers, at[1:], 0)
+        sizes = self.sizes[numbers]
         ends = np.append(0, np.cumsum(sizes))
-        return self.flat[repeat_ranges((np.cumsum(self.sizes) - self.sizes)[codes], sizes)], ends[at + np.arange(len(at))]
+        return self.flat[repeat_ranges((np.cumsum(self.sizes) - self.sizes)[numbers], sizes)], ends[at + np.arange(len(at))]
 
     def _forget(self) -> None:
-        """Known pieces, their ids one after the other, and how many each has; END_ID comes first."""
-        self.known, self.flat, self.sizes = pa.array([], pa.large_string()), np.array([END_ID], np.uint32), np.array([1])
+        """Known pieces, their ids one after the other, and how many each has and how often it was met; END_ID comes first."""
+        self.known, self.flat, self.sizes, self.met = pa.array([], pa.large_string()), np.array([END_ID], np.uint32), np.array([1]), np.array([0])
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the known pieces that was met most often."""
+        keep = np.sort(np.argsort(-self.met[1:], kind="stable")[: len(self.known) // 2])
+        self.known, keep = self.known.take(pa.array(keep)), np.append(0, keep + 1)
+        self.flat = self.flat[repeat_ranges((np.cumsum(self.sizes) - self.sizes)[keep], self.sizes[keep])]
+        self.sizes, self.met = self.sizes[keep], self.met[keep] // 2
 
     def _encode(self, texts: list[str]) -> None:
         sizes, ids = [self.sizes], [self.flat]
@@ -117,14 +153,30 @@ class TextEncoder:
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         self.sizes, self.flat = np.concatenate(sizes), np.concatenate(ids)
 
+    def _encode_joined(self, pieces: list[str]) -> None:
+        """The same for pieces without the special token, which is put between them and keeps them apart."""
+        name, sizes, ids = self.names[0], [self.sizes], [self.flat]
+        for start in range(0, len(pieces), JOINED_AT_ONCE):
+            text = name.join(pieces[start : start + JOINED_AT_ONCE]) + name
+            found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(found == self.separator)
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+            ids.append(np.delete(found, ends))
+        self.sizes, self.flat = np.concatenate(sizes), np.concatenate(ids)
+
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Numbers of the pieces; those met before aren't encoded again."""
         if len(self.known) > MOST_PIECES:
-            self._forget()
-        new = pieces.filter(pc.is_null(pc.index_in(pieces, value_set=self.known)))
-        self.known = pa.concat_arrays([self.known, new])
-        self._encode(new.to_pylist())
-        return pc.index_in(pieces, value_set=self.known).to_numpy().astype(np.int64) + 1
+            self._forget_rare()
+        numbers = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64) + 1
+        unknown = numbers == 0
+        new = pieces.filter(pa.array(unknown)).dictionary_encode()
+        numbers[unknown] = new.indices.to_numpy() + np.int64(len(self.known) + 1)
+        apart = self.separator is None or pc.any(pc.match_substring(new.dictionary, self.names[0])).as_py()
+        (self._encode if apart else self._encode_joined)(new.dictionary.to_numpy(zero_copy_only=False).tolist())
+        self.known = pa.concat_arrays([self.known, new.dictionary])
+        self.met = np.append(self.met, np.zeros(len(new.dictionary), np.int64)) + np.bincount(numbers, minlength=len(self.sizes))
+        return numbers
 
 
 @lru_cache(maxsize=1)
@@ -198,8 +250,8 @@ def write_token_records(
         part, number, within, stream = TaskContext.get().partitionId(), 0, 0, None
         try:
             for batch in batches:
-                for shard in shards(batch, "text"):
-                    ids, at = encoder.encode(shard.column("text"))
+                parts = (list(shards(learnt, "text")) for learnt in shards(batch, "text", LEARNT_BYTES))
+                for shard, (ids, at) in chain.from_iterable(zip(p, encoder.encode_each([s.column("text") for s in p])) for p in parts):
                     data, starts = frame(ids, at, width)
                     if stream is None:
                         name, place = f"{part:06}-{number:04}-{uuid.uuid4().hex}.records", 0

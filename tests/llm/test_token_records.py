@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sensorgrid.llm import token_records
 from sensorgrid.llm.checksums import crc32c
 from sensorgrid.llm.token_records import TextEncoder, frame, read_token_records, unframe, write_token_records
 from sensorgrid.sources.workspace import fresh_dir
@@ -61,6 +62,23 @@ def test_special_names_are_tokens():
     assert (ids == WHOLE.token_to_id("<|endoftext|>")).sum() == 2
 
 
+def test_pieces_are_encoded_once_and_common_ones_stay_known(monkeypatch):
+    monkeypatch.setattr(token_records, "MOST_PIECES", 100)
+    encoder = TextEncoder(open(FILE, encoding="utf-8").read())
+    encoded = []
+    for name in ("_encode", "_encode_joined"):
+        monkeypatch.setattr(encoder, name, lambda pieces, encode=getattr(encoder, name): (encoded.extend(pieces), encode(pieces)))
+    for turn in range(12):
+        columns = [pa.array([f"The common words {turn}x{part}y{i}" for i in range(10)] + [None]) for part in range(2)]
+        if turn % 5 == 4:
+            columns.append(pa.array(["", "The<|endoftext|> common", f"words<|endoftext|>{turn}"]))
+        for column, (ids, at) in zip(columns, encoder.encode_each(columns), strict=True):
+            for text, first, last in zip(column.to_pylist(), at[:-1], at[1:]):
+                assert ids[first:last].tolist() == WHOLE.encode(text or "", add_special_tokens=False).ids + [0]
+    assert [encoded.count(piece) for piece in ("The", " common", " words")] == [1, 1, 1]
+    assert len(encoder.known) < 200 < len(encoded)
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_frames(width):
     ids, at = np.arange(10, dtype=np.uint32), np.array([0, 3, 3, 10])
