@@ -286,7 +286,7 @@ def _with_parts(members: DataFrame) -> DataFrame:
 
 def _cut_large(members: DataFrame, sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Cells that fit in a task, and links found on the way, from cells that don't."""
-    links, small = members.sparkSession.createDataFrame([], "a long, b long"), []
+    links, small = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), []
     while not members.isEmpty():
         deal = lambda n: F.pmod(F.xxhash64("id", "cell"), n)
         pivots = members.groupBy("region", "cell", "parts", deal(F.lit(PIVOTS)).alias("turn")).agg(F.min("id").alias("id")).drop("turn")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text that a task works on at once; its arrays take about 30 times as much.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32

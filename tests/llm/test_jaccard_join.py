@@ -8,7 +8,7 @@ import re
 import pytest
 
 from sensorgrid.llm import jaccard_join
-from sensorgrid.llm.jaccard_join import similar_components
+from sensorgrid.llm.jaccard_join import join_regions, similar_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -66,3 +66,12 @@ def test_equals_all_pairs(spark, monkeypatch, part_rows):
 
 def test_empty_table(spark):
     assert similar_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_links_read_no_rows_made_in_python(spark):
+    """Such rows, even none, start Python workers of their own on every executor, beside those that join."""
+    seen = spark.sql("SELECT 0L AS region, id FROM range(3)")
+    sets = spark.sql("SELECT id, 1L AS n, unhex('0000000000000001') AS shingles FROM range(3)")
+    links = join_regions(seen, sets, 0.8)
+    assert "LogicalRDD" not in links._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(tuple, links.collect())) == [(0, 1), (0, 2)]
