Shuffle the hours of machines once for their last values (equipment_timeline)

Symptom: equipment_timeline wrote 655 MB of shuffle for 0.09 GB of input, 297 MB of it for the table of hours and measurements.
Evidence: that table was built and shuffled twice, because only one of its two uses skipped null measurements, so Spark saw two different plans. Every value also carried a sequence number that nothing read after the last value of the hour was chosen.
Fix: nulls are filtered before both uses, so they share one shuffle, and the stored hourly values keep only time and value.
Effect: at 1 GB of input CPU 1556 -> 1334 s, shuffle 7.86 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.30 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8116 -> 6539 s, shuffle 53.12 -> 37.67 GB, spill 0.00 -> 0.00 GB, read 10.20 -> 8.95 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 1618 -> 1217 s, shuffle 7.01 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.23 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 470 -> 471 MB.

@@ -64,7 +64,10 @@ def equipment_timeline(readings: DataFrame, bucket_micros: int = 30 * MICROS_PER
     """All measurements of a machine for each hour in which it sent any, with last known values carried on."""
     machine = by_machine(readings).select("eqp_id", "sensor_type", "hour", F.struct("ts", "seq", "value").alias("one"))
     measured = ["eqp_id", "sensor_type"]
-    hourly = cut_lineage(machine.groupBy(*measured, "hour").agg(F.max("one").alias("last")), "hourly-values")
+    latest = machine.groupBy(*measured, "hour").agg(F.max("one").alias("one"))
+    hourly = cut_lineage(latest.select(*measured, "hour", F.struct("one.ts", "one.value").alias("last")), "hourly-values")
+    # The search below uses its rows twice. Only if nulls are gone before can both uses share one shuffle.
+    hourly = hourly.filter("eqp_id IS NOT NULL AND sensor_type IS NOT NULL AND hour IS NOT NULL")
     hours = hourly.select("eqp_id", "hour").distinct()
     types = hourly.groupBy(*measured).agg(F.min("hour").alias("_first"))
     grid = hours.join(types, "eqp_id").filter(F.col("hour") >= F.col("_first")).join(hourly, [*measured, "hour"], "left")

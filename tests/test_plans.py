@@ -55,3 +55,11 @@ def test_registry_log_is_applied_once_for_deletions(spark):
 def test_readings_are_decoded_once_for_their_sensors(spark):
     credited = jobs.sensor_reading_history(spark, tables("sf0.001"))
     assert "MapInArrow" not in credited._jdf.queryExecution().toString()
+
+
+def test_hours_of_machines_are_shuffled_once_for_their_last_values(spark):
+    timeline = jobs.equipment_timeline(spark, tables("sf0.001"))
+    timeline.collect()
+    plan = timeline._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"HashAggregate\(keys=\[eqp_id#\d+, hour#\d+\]", plan)) == 2, "the hours of a machine are gathered in two places"
+    assert "ReusedExchange" in plan

@@ -94,6 +94,21 @@ def test_equipment_timeline(spark, where, values):
     assert len(found) == len(set(found)) and set(found) == expected and expected
 
 
+def test_equipment_timeline_of_odd_rows(spark):
+    """Made-up readings: missing topics, times and values, copies, empty names, and a type silent for months."""
+    at = lambda day, minute=0: datetime(2026, 3, 2, tzinfo=UTC) + timedelta(days=day, minutes=minute)
+    rows = [
+        (1, at(0), "heat/m", 1.0), (1, at(0), "heat/m", 1.0), (2, at(0, 5), "load/m", 2.0), (3, at(100), "load/m", 3.0), (4, at(100), "load/m", None),
+        (5, at(0, 90), "/", 5.0), (6, None, "heat/m", 6.0), (7, None, "wear/m", 7.0), (8, at(1), None, 8.0), (9, at(1), "plain", 9.0), (10, at(1), "$SYS/m", 10.0),
+    ]
+    readings = spark.createDataFrame(rows, "seq long, ts timestamp, topic string, value double")
+    found = [(r.eqp_id, aware(r.hour), r.sensor_type, r.value, aware(r.value_ts)) for r in timelines.equipment_timeline(readings).collect()]
+    assert sorted(found, key=str) == sorted([
+        ("m", at(0), "heat", 1.0, at(0)), ("m", at(0), "load", 2.0, at(0, 5)), ("m", at(100), "heat", 1.0, at(0)), ("m", at(100), "load", None, at(100)),
+        ("", at(0, 60), "", 5.0, at(0, 90)),
+    ], key=str)
+
+
 def test_machine_correlations(spark, where, values):
     hourly = defaultdict(list)
     for _, ts, topic, value, _ in values:
