Read stored messages twice per batch for routing, not eight times (route_messages_stream)

Symptom: route_messages_stream read 30.7 million rows for 2.8 million messages.
Evidence: each batch routed its messages twice, once for changed subscriptions and once for all others, and each time read them three times for the list of topics and once more to route them. In a first batch every subscription counts as changed, so the second half could find nothing.
Fix: the topics are gathered once and stored, one row each, and a half without subscriptions to route is left out.
Effect: at 1 GB of input CPU 1920 -> 1499 s, shuffle 5.61 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.36 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 642 -> 638 MB; at 6 GB of input CPU 10164 -> 7231 s, shuffle 47.35 -> 35.88 GB, spill 1.41 -> 1.99 GB, read 43.98 -> 28.67 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 1846 -> 1745 MB; with hot keys, at 1 GB of input CPU 1775 -> 1303 s, shuffle 5.02 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 4.07 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -72,11 +72,17 @@ def filter_topic_pairs(filters: DataFrame, topics: DataFrame) -> DataFrame:
     return literal.unionByName(by_anchor).unionByName(by_shape)
 
 
+def last_buckets(messages: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """``topic, _last_b``: each topic with the last bucket of time in which it has a message."""
+    return messages.groupBy("topic").agg(F.max(bucket_number("ts", bucket_micros)).alias("_last_b"))
+
+
 def route(
     messages: DataFrame,
     intervals: DataFrame,
     bucket_micros: int = MICROS_PER_DAY,
     interval_columns: tuple[str, ...] = (),
+    topic_days: DataFrame | None = None,
 ) -> DataFrame:
     """Messages joined to every open interval whose filter matches their topic.
 
@@ -88,9 +94,12 @@ def route(
     ``end_ts`` for still-open intervals.  Returns the message columns plus
     ``topic_filter``, ``by_wildcard`` and any ``interval_columns`` (such as
     ``open_seq``) of the interval that received the message.
+
+    The topics are used in several places, each of which reads all messages for
+    them.  ``topic_days`` avoids that: the stored result of ``last_buckets``.
     """
     filters = intervals.select("topic_filter").distinct()
-    topic_days = messages.groupBy("topic").agg(F.max(bucket_number("ts", bucket_micros)).alias("_last_b"))
+    topic_days = last_buckets(messages, bucket_micros) if topic_days is None else topic_days
     pairs = filter_topic_pairs(filters, topic_days.select("topic"))
     first = bucket_number("start_ts", bucket_micros)
     last = F.coalesce(bucket_number("end_ts", bucket_micros), F.greatest(first, F.col("_last_b")))

@@ -125,6 +125,36 @@ def test_both_streams_reroute_when_requests_arrive_late(spark):
     assert as_set(stream_routing.read_routes(spark, f"{base}/state"), cols) == as_set(want, cols)
 
 
+def test_both_streams_read_stored_messages_once_for_routing(spark, monkeypatch):
+    """Batches with both inputs, only messages (copies and rows without seq or topic too), and only requests."""
+    base = folder()
+    msgs, reqs = f"{base}/messages", f"{base}/requests"
+    reg = spark.createDataFrame([(1, "a", "t", "1", "t/1", True), (2, "b", "t", "+", "t/+", True)], REGISTRY_SCHEMA)
+    reads, route = [], routing.route
+
+    def counted(*args, **kwargs):
+        routed = route(*args, **kwargs)
+        reads.append(routed._jdf.queryExecution().executedPlan().toString().count("/state/messages"))
+        return routed
+
+    monkeypatch.setattr(routing, "route", counted)
+    for new_messages, new_requests in (
+        (MESSAGES[:3], [(10, at(-60), "subscribe", "1,2")]),
+        (MESSAGES[3:] + MESSAGES[:1], []),
+        ([], [(11, at(1.5), "unsubscribe", "1")]),
+    ):
+        land(spark, new_messages, MESSAGE_SCHEMA, msgs)
+        land(spark, new_requests, REQUEST_SCHEMA, reqs)
+        run_until_idle([stream_routing.route_both_streams(
+            stream(spark, MESSAGE_SCHEMA, msgs), stream(spark, REQUEST_SCHEMA, reqs), reg, f"{base}/state", f"{base}/ckpt")])
+    assert reads == [1, 1, 1, 1]  # the last request changes one filter, so that one and the other are routed apart
+    resolved = subscriptions.resolve_requests(subscriptions.parse_sensor_ids(spark.read.schema(REQUEST_SCHEMA).parquet(reqs)), reg)
+    messages = spark.createDataFrame(MESSAGES, MESSAGE_SCHEMA).select("seq", "ts", "topic")
+    want = {tuple(r) for r in route(messages, subscriptions.subscription_intervals(resolved)).select("topic_filter", "seq", "by_wildcard").collect()}
+    got = [tuple(r) for r in stream_routing.read_routes(spark, f"{base}/state").select("topic_filter", "seq", "by_wildcard").collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def command(seq, minutes, op, sid=None, name="n", typ="t", eqp="e"):
     return (seq, at(minutes), op, sid, name if op != "delete" else None,
             typ if op != "delete" else None, eqp if op != "delete" else None)
